@@ -152,3 +152,147 @@ def area_block_service_means(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("area", "time_block")
         .agg(F.count(F.lit(1)).alias("rows"), F.avg(F.col("service_minutes").cast("double")).alias("mean_minutes"))
     )
+
+
+# --- training ---------------------------------------------------------------------------
+
+
+def trained_run(spark: SparkSession, root: str, s: Settings = DEFAULT):
+    """Extract, clean, split, encode and train at the settings' as_of."""
+    from dwell.plans import train
+
+    return train.train_model(_encoded(spark, root, s), s)
+
+
+def train_and_evaluate(spark: SparkSession, root: str) -> DataFrame:
+    """Metrics of the early-stopped model on train, valid and test."""
+    from dwell.plans import train
+
+    return train.evaluation(trained_run(spark, root))
+
+
+def learning_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Train and valid RMSE after each boosting round."""
+    from dwell.plans import train
+
+    return train.learning_curve(spark, trained_run(spark, root))
+
+
+def early_stopping_round(spark: SparkSession, root: str) -> DataFrame:
+    """Best round, stopping round and best validation RMSE."""
+    from dwell.plans import train
+
+    return train.early_stopping_round(spark, trained_run(spark, root))
+
+
+def predict_all_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Prediction and percentage error for every cleaned row."""
+    from dwell.plans import train
+
+    return train.predict_all_splits(trained_run(spark, root))
+
+
+def model_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Model RMSE against the encoded mean and the train mean per split."""
+    from dwell.plans import train
+
+    return train.model_vs_baseline(trained_run(spark, root))
+
+
+def residuals_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Test residuals of the model per area."""
+    from dwell.plans import train
+
+    return train.residuals_by_area(trained_run(spark, root))
+
+
+def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Area, weekday and hour values seen in train, with counts and codes."""
+    from dwell.plans import train
+
+    return train.vocabulary_of(_encoded(spark, root))
+
+
+# --- publishing and scoring -------------------------------------------------------------
+
+
+def _publish_fresh(spark: SparkSession, root: str, s: Settings = DEFAULT):
+    """Publish a run into a fresh storage root under the session's checkpoint folder."""
+    from dwell.plans import publish
+    from dwell.workspace import new_folder
+
+    storage = new_folder(spark, "models")
+    prepared = publish.daily_train_and_publish(
+        spark, items(spark, root), time_blocks(spark, root), storage, publish.history_path(storage), s
+    )
+    return storage, prepared
+
+
+def daily_train_and_publish(spark: SparkSession, root: str) -> DataFrame:
+    """The scheduled end-to-end run, published into a fresh storage root."""
+    _, prepared = _publish_fresh(spark, root)
+    return prepared.summary
+
+
+def publish_model_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """Publish a run, reload its bundle, verify it and list what it holds."""
+    from dwell.plans import publish
+
+    _, prepared = _publish_fresh(spark, root)
+    bundle = publish.load_bundle(spark, prepared.paths.model_path)
+    publish.verify_bundle(bundle, prepared.run)
+    return publish.bundle_entries(bundle)
+
+
+def score_requests_with_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the default run, then score every request with the latest published model."""
+    from dwell.plans import publish
+
+    storage, _ = _publish_fresh(spark, root)
+    requests = read_table(spark, root, "score_requests")
+    return publish.score_requests_with_latest(spark, requests, publish.history_path(storage), DEFAULT.model_name)
+
+
+def service_time_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Prediction table for every train area, weekday and operating hour of the latest run."""
+    from dwell.plans import publish
+
+    _, prepared = _publish_fresh(spark, root)
+    bundle = publish.load_bundle(spark, prepared.paths.model_path)
+    return publish.service_time_grid(spark, bundle)
+
+
+def request_feature_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring requests turned into model features with train-only fallback means."""
+    from dwell.operators.encoding import mean_lookups
+    from dwell.plans import publish
+
+    encoded = _encoded(spark, root)
+    lookups = mean_lookups(encoded.where(F.col("split") == "train"))
+    return publish.request_features(read_table(spark, root, "score_requests"), time_blocks(spark, root), lookups)
+
+
+def encoding_coverage_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Share of requests served by each fallback level, with distinct areas."""
+    feats = request_feature_encoding(spark, root)
+    total = feats.agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        feats.groupBy("level")
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("area").alias("distinct_areas"))
+        .crossJoin(F.broadcast(total))
+        .select("level", "requests", (F.col("requests") / F.col("_n")).alias("share"), "distinct_areas")
+    )
+
+
+# --- run history ------------------------------------------------------------------------
+
+
+def run_history(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "run_history")
+
+
+def latest_run_per_model(spark: SparkSession, root: str) -> DataFrame:
+    """Each model's current run: the one recorded last."""
+    from dwell.sources.history import latest_run_per_model as latest
+
+    return latest(run_history(spark, root))
