@@ -296,3 +296,116 @@ def latest_run_per_model(spark: SparkSession, root: str) -> DataFrame:
     from dwell.sources.history import latest_run_per_model as latest
 
     return latest(run_history(spark, root))
+
+
+# --- operational reports ----------------------------------------------------------------
+
+
+def _valid(spark: SparkSession, root: str) -> DataFrame:
+    return clean.range_valid_rows(service_time_extract(spark, root))
+
+
+def area_hour_service_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Volume, mean, median and 90th percentile of service minutes per area, weekday, hour."""
+    from dwell.plans import reports
+
+    return reports.area_hour_service_profile(_valid(spark, root))
+
+
+def driver_service_time_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Drivers ranked by mean service minutes per stop."""
+    from dwell.plans import reports
+
+    valid = clean.range_valid_rows(extract.service_gaps(items(spark, root)))
+    return reports.driver_service_time_stats(valid)
+
+
+def route_day_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per route: drivers, outcomes, first and last completion and span."""
+    from dwell.plans import reports
+
+    return reports.route_day_summary(items(spark, root))
+
+
+def failure_rate_by_area_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Failure rate per area and local hour within the lookback."""
+    from dwell.plans import reports
+
+    return reports.failure_rate_by_area_hour(items(spark, root))
+
+
+def sector_daily_volume_top(spark: SparkSession, root: str) -> DataFrame:
+    """The five busiest sectors of each work day."""
+    from dwell.plans import reports
+
+    return reports.sector_daily_volume_top(items(spark, root))
+
+
+def daily_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Items, distinct items and drivers per work day and status."""
+    from dwell.plans import reports
+
+    return reports.daily_status_counts(items(spark, root))
+
+
+def weekly_service_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Each area's weekly mean service minutes against the week before."""
+    from dwell.plans import reports
+
+    return reports.weekly_service_drift(_valid(spark, root))
+
+
+def item_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Rows failing each data-quality check of the item table."""
+    from dwell.plans import reports
+
+    return reports.item_quality_checks(items(spark, root))
+
+
+def late_and_anomalous_completions(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries with implausible completion times and the reason."""
+    from dwell.plans import reports
+
+    return reports.late_and_anomalous_completions(items(spark, root))
+
+
+def duplicate_item_report(spark: SparkSession, root: str) -> DataFrame:
+    """Item ids stored more than once and whether the copies agree."""
+    from dwell.plans import reports
+
+    return reports.duplicate_item_report(items(spark, root))
+
+
+def run_metric_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each model's test RMSE across runs, flagging regressions."""
+    from dwell.plans import reports
+
+    return reports.run_metric_trend(run_history(spark, root))
+
+
+def missing_run_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days without a recorded run between a model's first and last run."""
+    from dwell.plans import reports
+
+    return reports.missing_run_days(run_history(spark, root))
+
+
+def approx_service_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate service-minute percentiles per area in one pass."""
+    from dwell.plans import reports
+
+    return reports.approx_service_quantiles(_valid(spark, root))
+
+
+def approx_distinct_drivers_per_area_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct drivers per area and work day, with exact item counts."""
+    from dwell.plans import reports
+
+    return reports.approx_distinct_drivers_per_area_day(items(spark, root))
+
+
+def approx_heavy_sectors(spark: SparkSession, root: str) -> DataFrame:
+    """Sector codes holding at least 1% of all items, from mergeable heavy-hitter summaries."""
+    from dwell.operators.sketches import heavy_hitters
+
+    return heavy_hitters(items(spark, root), "sector_code", threshold=0.01, slack=0.001)

@@ -113,6 +113,7 @@ def _regressor(s: Settings, rounds: int, n_train: int, cells: bool, max_bins: in
         maxBins=max_bins,
         featureSubsetStrategy="all",
         subsamplingRate=1.0,
+        cacheNodeIds=True,
     )
     if cells:
         params.update(minInstancesPerNode=1, minWeightFractionPerNode=(s.min_rows_per_leaf - 0.5) / n_train)

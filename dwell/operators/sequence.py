@@ -106,3 +106,15 @@ def global_position(df: DataFrame, order: Sequence[str], bucket: Column, name: s
     buckets = buckets.select(_B, F.coalesce(F.sum(_N).over(running), F.lit(0)).alias(_OFF))
     out = rows.join(buckets, on=[_B], how="inner")
     return out.withColumn(name, (F.col(_OFF) + F.col(_RN) - 1).cast("long")).drop(_B, _RN, _OFF)
+
+
+def dense_rank_global(df: DataFrame, value: str, bucket: Column, name: str = "rank") -> DataFrame:
+    """1-based dense rank of ``value`` (ascending) over the whole table.
+
+    The distinct values are positioned with ``global_position`` and joined back, so no
+    step holds every row in one task; equal values share a rank.
+    """
+    distinct = df.select(value).where(F.col(value).isNotNull()).distinct()
+    ranked = global_position(distinct, order=[value], bucket=bucket, name="_dr_pos")
+    ranked = ranked.select(F.col(value).alias("_dr_value"), (F.col("_dr_pos") + 1).cast("int").alias(name))
+    return df.join(ranked, df[value] == ranked["_dr_value"], "left").drop("_dr_value")

@@ -107,15 +107,24 @@ def previous_completion(candidates: DataFrame) -> DataFrame:
     )
 
 
+EXTRACT_COLUMNS = ("item_id", "area", "route_id", "completed_at", "weekday", "hour", "service_minutes")
+
+
 def service_time_extract(items: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Per-stop service gaps: whole minutes since the previous qualifying completion.
 
     Output: item_id, area, route_id, completed_at (UTC), weekday (local, Monday 0),
     hour (local) and service_minutes.
     """
+    return service_gaps(items, s).select(*EXTRACT_COLUMNS)
+
+
+def service_gaps(items: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """The extract with the driver of each stop kept alongside."""
     timed = previous_completion_rows(lag_input_rows(items, s), with_index=False)
     hour = local_hour("delivery_completed_at", s.utc_offset_hours)
     return timed.where(F.col("prev_completed_at").isNotNull() & hour.isin(list(s.allowed_hours))).select(
+        "driver_id",
         "item_id",
         area_from_sector("sector_code").alias("area"),
         "route_id",
