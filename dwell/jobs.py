@@ -409,3 +409,54 @@ def approx_heavy_sectors(spark: SparkSession, root: str) -> DataFrame:
     from dwell.operators.sketches import heavy_hitters
 
     return heavy_hitters(items(spark, root), "sector_code", threshold=0.01, slack=0.001)
+
+
+# --- change log -------------------------------------------------------------------------
+
+
+def changes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "delivery_item_changes")
+
+
+def change_log_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct changes with their copies and arrival rank."""
+    from dwell.operators import changes as ch
+
+    return ch.change_log_dedup(changes(spark, root))
+
+
+def merged_items(spark: SparkSession, root: str) -> DataFrame:
+    """The merged current item table, written under the checkpoint folder and read back."""
+    from dwell.operators import changes as ch
+    from dwell.workspace import new_folder
+
+    path = new_folder(spark, "current_items")
+    ch.current_item_state(items(spark, root), changes(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def current_item_state(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot plus change log: each surviving item's current row."""
+    return merged_items(spark, root)
+
+
+def service_time_extract_current(spark: SparkSession, root: str) -> DataFrame:
+    """Service gaps from the merged item table at the next daily run."""
+    from dwell.sources.tables import ITEM_COLUMNS
+
+    current = merged_items(spark, root).select(*ITEM_COLUMNS)
+    return extract.service_time_extract(current, DEFAULT.with_as_of(NEXT_DAY_AS_OF))
+
+
+def item_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every item with its validity interval."""
+    from dwell.operators import changes as ch
+
+    return ch.item_version_history(items(spark, root), changes(spark, root))
+
+
+def status_transition_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of status changes between consecutive item versions."""
+    from dwell.operators import changes as ch
+
+    return ch.status_transition_counts(ch.item_version_history(items(spark, root), changes(spark, root)))

@@ -160,17 +160,18 @@ def area_from_sector_counts(items: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the extraction at the default as_of; views are named as tables.
-SERVICE_TIME_EXTRACT_SQL = """
+def service_time_extract_sql(table: str = "delivery_items", cutoff: str = "2026-08-03 03:00:00") -> str:
+    """Reference SQL (DuckDB) for the extraction over ``table`` with a lookback cutoff."""
+    return f"""
 WITH days AS (
   SELECT driver_id, CAST(box_assigned_at + INTERVAL 9 HOUR AS DATE) AS work_date
-  FROM delivery_items
-  WHERE box_assigned_at >= TIMESTAMP '2026-08-03 03:00:00'
+  FROM {table}
+  WHERE box_assigned_at >= TIMESTAMP '{cutoff}'
   GROUP BY 1, 2 HAVING count(*) BETWEEN 5 AND 70
 ), cand AS (
-  SELECT i.* FROM delivery_items i JOIN days d
+  SELECT i.* FROM {table} i JOIN days d
     ON i.driver_id = d.driver_id AND CAST(i.box_assigned_at + INTERVAL 9 HOUR AS DATE) = d.work_date
-  WHERE i.delivery_completed_at >= TIMESTAMP '2026-08-03 03:00:00'
+  WHERE i.delivery_completed_at >= TIMESTAMP '{cutoff}'
     AND i.status = 'DELIVERY_COMPLETE' AND i.delivery_failed_at IS NULL
     AND i.route_type IS NOT NULL AND i.route_type <> 'EXCLUDED'
 ), lagged AS (
@@ -188,6 +189,10 @@ WHERE prev IS NOT NULL
   AND hour(delivery_completed_at + INTERVAL 9 HOUR) IN (16, 17, 18, 19, 20, 21, 22, 23, 0, 1, 2, 3)
 """
 
+
+# Reference SQL (DuckDB) for the extraction at the default as_of; views are named as tables.
+SERVICE_TIME_EXTRACT_SQL = service_time_extract_sql()
+
 DRIVER_DAY_VOLUME_SQL = """
 SELECT driver_id, CAST(box_assigned_at + INTERVAL 9 HOUR AS DATE) AS work_date,
        count(*) AS item_count, count(*) BETWEEN 5 AND 70 AS in_band
