@@ -460,3 +460,52 @@ def status_transition_counts(spark: SparkSession, root: str) -> DataFrame:
     from dwell.operators import changes as ch
 
     return ch.status_transition_counts(ch.item_version_history(items(spark, root), changes(spark, root)))
+
+
+# --- streaming --------------------------------------------------------------------------
+
+
+def stream_item_state_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the change feed into the current item table; returns the final table."""
+    from dwell.sources import stream_table
+    from dwell.streaming import jobs as sj
+    from dwell.workspace import new_folder
+
+    work = new_folder(spark, "item_state_stream")
+    sj.stream_item_changes(stream_table(spark, root, "delivery_item_changes"), work)
+    out = f"{work}/current_items"
+    sj.current_items_from_stream(spark, items(spark, root), work).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def stream_completions_per_area_15min(spark: SparkSession, root: str) -> DataFrame:
+    """Completions per area and local 15-minute window from the change stream."""
+    from dwell.sources import stream_table
+    from dwell.streaming import jobs as sj
+    from dwell.workspace import new_folder
+
+    work = new_folder(spark, "completions_stream")
+    sj.stream_completions(stream_table(spark, root, "delivery_item_changes"), work)
+    return sj.completions_per_area_15min(spark, work)
+
+
+def stream_ingest_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival delay of the change feed per ingest hour."""
+    from dwell.sources import stream_table
+    from dwell.streaming import jobs as sj
+    from dwell.workspace import new_folder
+
+    work = new_folder(spark, "ingest_lag_stream")
+    sj.stream_ingest_lag(stream_table(spark, root, "delivery_item_changes"), work)
+    return sj.ingest_lag_monitor(spark, work)
+
+
+def stream_latest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Each model's latest run, maintained from the run-history stream."""
+    from dwell.sources import stream_table
+    from dwell.streaming import jobs as sj
+    from dwell.workspace import new_folder
+
+    work = new_folder(spark, "latest_run_stream")
+    sj.stream_run_history(stream_table(spark, root, "run_history"), work)
+    return sj.latest_run_from_stream(spark, work)
