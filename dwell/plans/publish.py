@@ -20,6 +20,7 @@ import dataclasses
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -243,6 +244,8 @@ class PublishedRun:
     lookups: DataFrame
     record: DataFrame
     summary: DataFrame
+    replaced_attempt: str | None = None
+    attempt: str | None = None
 
 
 def prepare_run(
@@ -279,12 +282,32 @@ def prepare_run(
     return PublishedRun(paths, trained_at, run, lookups, record, summary)
 
 
+def unrecorded_attempt(spark: SparkSession, model_path: str) -> str | None:
+    """Attempt id of a bundle already at ``model_path`` (None when there is none).
+
+    Called only for versions absent from the run history, so such a bundle belongs to an
+    attempt that stopped before its commit and is invisible to every reader.
+    """
+    try:
+        rows = spark.read.schema("attempt_id string").json(f"{model_path}/manifest").collect()
+    except AnalysisException:
+        return None
+    return rows[0]["attempt_id"] if rows else "incomplete"
+
+
 def write_run_files(spark: SparkSession, prepared: PublishedRun, time_blocks: DataFrame, s: Settings = DEFAULT) -> str:
-    """Bundle, then metadata: the files of a run, not yet visible. Returns the attempt id."""
+    """Bundle, then metadata: the files of a run, not yet visible. Returns the attempt id.
+
+    A bundle left by an unrecorded attempt of the same version is replaced component by
+    component (each write overwrites its own folder, the manifest last), so the
+    finished bundle comes from this attempt only.
+    """
+    prepared.replaced_attempt = unrecorded_attempt(spark, prepared.paths.model_path)
     attempt = write_bundle(spark, prepared.run, prepared.lookups, time_blocks, prepared.paths, s)
     prepared.record.drop("model_name", "metadata_key", "recorded_at").coalesce(1).write.mode("overwrite").option(
         "ignoreNullFields", "false"
     ).json(prepared.paths.metadata_path)
+    prepared.attempt = attempt
     return attempt
 
 
