@@ -19,19 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reduce(keys: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(counts) <= k:
-        return keys, counts
-    cut = np.partition(counts, len(counts) - k - 1)[len(counts) - k - 1]
-    keep = counts > cut
-    return keys[keep], counts[keep] - cut
-
-
 def misra_gries(df: DataFrame, key: str, k: int) -> DataFrame:
     """(key, count estimate) counters summarising ``df[key]`` (NULL keys are skipped)."""
     schema = f"`{key}` {df.schema[key].dataType.simpleString()}, mg_count long, rows long"
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Self-contained, so Python workers need nothing but numpy and pandas.
+        def _reduce(keys: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+            if len(counts) <= k:
+                return keys, counts
+            cut = np.partition(counts, len(counts) - k - 1)[len(counts) - k - 1]
+            keep = counts > cut
+            return keys[keep], counts[keep] - cut
+
         total = 0
         acc: dict = {}
         for pdf in batches:
@@ -44,8 +44,21 @@ def misra_gries(df: DataFrame, key: str, k: int) -> DataFrame:
                 ks, cs = _reduce(np.array(list(acc.keys()), dtype=object), np.array(list(acc.values())), k)
                 acc = dict(zip(ks, cs.tolist()))
         ks, cs = _reduce(np.array(list(acc.keys()), dtype=object), np.array(list(acc.values()), dtype=np.int64), k)
-        yield pd.DataFrame({key: list(ks), "mg_count": np.asarray(cs, dtype=np.int64), "rows": 0})
-        yield pd.DataFrame({key: [None], "mg_count": [0], "rows": [total]})
+        counts = np.asarray(cs, dtype=np.int64)
+        yield pd.DataFrame(
+            {
+                key: pd.Series(list(ks), dtype=object),
+                "mg_count": pd.Series(counts, dtype=np.int64),
+                "rows": pd.Series(np.zeros(len(counts), dtype=np.int64)),
+            }
+        )
+        yield pd.DataFrame(
+            {
+                key: pd.Series([None], dtype=object),
+                "mg_count": pd.Series([0], dtype=np.int64),
+                "rows": pd.Series([total], dtype=np.int64),
+            }
+        )
 
     partial = df.select(key).mapInPandas(summarise, schema)
     # Merge: counters of one key add up; one reduction to k counters over the merged
