@@ -509,3 +509,10 @@ def stream_latest_run(spark: SparkSession, root: str) -> DataFrame:
     work = new_folder(spark, "latest_run_stream")
     sj.stream_run_history(stream_table(spark, root, "run_history"), work)
     return sj.latest_run_from_stream(spark, work)
+
+
+def weekly_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Expanding-window weekly backtest of the model against the encoded-mean baseline."""
+    from dwell.plans import backtest
+
+    return backtest.weekly_backtest(spark, clean_training_rows(spark, root))

@@ -56,15 +56,33 @@ def input_contract_report(df: DataFrame, required: Sequence[str] = REQUIRED_COLU
     return counts.select(F.inline(F.array(*entries)))
 
 
+EMPTY_MESSAGE = "Training dataset is empty."
+
+
 def validate_extract(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> None:
     """Fail on an empty input, then on absent required columns, naming all of them."""
     if df.isEmpty():
-        raise ValueError("Training dataset is empty.")
+        raise ValueError(EMPTY_MESSAGE)
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise ValueError(f"Missing required columns: {missing}")
 
 
+def _check_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> None:
+    """Column check without running the input; an empty input still reports emptiness first."""
+    if any(c not in df.columns for c in required):
+        validate_extract(df, required)
+
+
+def _materialize(flagged: DataFrame) -> DataFrame:
+    """Checkpoint the flagged rows once; the trim, its quartiles and the positions all read
+    them, so the extraction behind them runs one time. Fails on an empty input."""
+    rows = flagged.checkpoint(eager=True)
+    if rows.isEmpty():
+        raise ValueError(EMPTY_MESSAGE)
+    return rows
+
+
 def _stage_flags(df: DataFrame, s: Settings) -> DataFrame:
     """Add ``_present`` and ``_in_range`` to rows carrying parsed ``_t``/``_wd``/``_hr``/``_y``."""
     y, wd, hr = F.col("_y").cast("double"), F.col("_wd").cast("double"), F.col("_hr").cast("double")
@@ -154,8 +172,8 @@ def _trim(flagged: DataFrame, s: Settings) -> DataFrame:
 
 def clean_training_rows(extracted: DataFrame, time_blocks: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Cleaned, trimmed, labelled and positioned gaps, ready for the chronological split."""
-    validate_extract(extracted)
-    flagged = _stage_flags(standardize_extract(extracted), s)
+    _check_columns(extracted)
+    flagged = _materialize(_stage_flags(standardize_extract(extracted), s))
     target_type = "double" if isinstance(extracted.schema["service_minutes"].dataType, (T.StringType, T.FloatType, T.DoubleType)) else "long"
     out = _finish(_trim(flagged, s), time_blocks, "route_id", target_type)
     return out.select(
@@ -166,8 +184,8 @@ def clean_training_rows(extracted: DataFrame, time_blocks: DataFrame, s: Setting
 
 def clean_exported_gaps(exports: DataFrame, time_blocks: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """The legacy export cleaned by the same rules; service_minutes stays a double."""
-    validate_extract(exports.withColumnsRenamed(EXPORT_COLUMNS))
-    flagged = _stage_flags(standardize_export(exports), s)
+    _check_columns(exports.withColumnsRenamed(EXPORT_COLUMNS))
+    flagged = _materialize(_stage_flags(standardize_export(exports), s))
     out = _finish(_trim(flagged, s), time_blocks, "shipping_container_id", "double")
     return out.select(
         "item_id", "area", "shipping_container_id", "completed_at", "weekday", "hour", "service_minutes",

@@ -257,7 +257,6 @@ def prepare_run(
     if version_recorded(read_history(spark, history), s.model_name, version):
         raise VersionExistsError(f"{s.model_name} version {version} is already recorded")
     extracted = extract.service_time_extract(items, s)
-    clean.validate_extract(extracted)
     cleaned = clean.clean_training_rows(extracted, time_blocks, s)
     encoded = split.split_and_encode(cleaned, s)
     run = train.train_model(encoded, s)
