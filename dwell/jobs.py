@@ -516,3 +516,35 @@ def weekly_backtest(spark: SparkSession, root: str) -> DataFrame:
     from dwell.plans import backtest
 
     return backtest.weekly_backtest(spark, clean_training_rows(spark, root))
+
+
+def incremental_gap_table_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Yesterday's stored gap table refreshed for the next run by recomputing only the
+    routes the change log and the moving cutoff can affect; written and read back."""
+    from dwell.operators import changes as ch
+    from dwell.plans import incremental
+    from dwell.sources.tables import ITEM_COLUMNS
+    from dwell.workspace import new_folder
+
+    work = new_folder(spark, "gap_table")
+    snapshot = items(spark, root)
+    log = changes(spark, root)
+    extract.service_time_extract(snapshot, DEFAULT).write.parquet(f"{work}/v1")
+    current = ch.current_item_state(snapshot, log).select(*ITEM_COLUMNS).checkpoint(eager=True)
+    refreshed = incremental.refresh_gaps(
+        spark.read.parquet(f"{work}/v1"), snapshot, current, log, DEFAULT, DEFAULT.with_as_of(NEXT_DAY_AS_OF)
+    )
+    refreshed.write.parquet(f"{work}/v2")
+    return spark.read.parquet(f"{work}/v2")
+
+
+def stream_service_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Service gaps kept current from the change stream, route by route."""
+    from dwell.sources import stream_table
+    from dwell.streaming import gaps
+    from dwell.workspace import new_folder
+
+    work = new_folder(spark, "gap_stream")
+    return gaps.stream_service_gaps(
+        spark, stream_table(spark, root, "delivery_item_changes"), items(spark, root), work, DEFAULT.with_as_of(NEXT_DAY_AS_OF)
+    )

@@ -121,7 +121,16 @@ def service_time_extract(items: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 
 def service_gaps(items: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """The extract with the driver of each stop kept alongside."""
-    timed = previous_completion_rows(lag_input_rows(items, s), with_index=False)
+    return _gaps(lag_input_rows(items, s), s)
+
+
+def gaps_from_candidates(candidates: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """The extract computed from a given set of candidate rows (whole routes)."""
+    return _gaps(candidates, s).select(*EXTRACT_COLUMNS)
+
+
+def _gaps(candidates: DataFrame, s: Settings) -> DataFrame:
+    timed = previous_completion_rows(candidates, with_index=False)
     hour = local_hour("delivery_completed_at", s.utc_offset_hours)
     return timed.where(F.col("prev_completed_at").isNotNull() & hour.isin(list(s.allowed_hours))).select(
         "driver_id",
