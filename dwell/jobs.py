@@ -548,3 +548,12 @@ def stream_service_gaps(spark: SparkSession, root: str) -> DataFrame:
     return gaps.stream_service_gaps(
         spark, stream_table(spark, root, "delivery_item_changes"), items(spark, root), work, DEFAULT.with_as_of(NEXT_DAY_AS_OF)
     )
+
+
+def quarantine_bad_export_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Export rows cleaning drops before the trim, with the first reason, written to their own table."""
+    from dwell.workspace import new_folder
+
+    path = new_folder(spark, "export_quarantine")
+    clean.quarantine_export_rows(read_table(spark, root, "service_gap_exports")).write.parquet(path)
+    return spark.read.parquet(path)

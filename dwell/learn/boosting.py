@@ -32,6 +32,7 @@ from dwell.learn.vocabulary import category_vocabulary, encode_categories
 from dwell.settings import CATEGORICAL_FEATURES, DEFAULT, Settings
 
 CELL_KEYS = ("area", "weekday", "hour")
+CELLS_PER_PARTITION = 200_000
 
 
 @dataclasses.dataclass
@@ -153,7 +154,10 @@ def fit(encoded: DataFrame, s: Settings = DEFAULT) -> FittedModel:
 
     cells = cell_table(encoded.where(F.col("split").isin("train", "valid")))
     coded = encode_categories(cells, vocabulary, sizes).withColumn("features", feature_column(sizes))
-    coded = coded.select("split", "features", "label", "weight", "within_ss").coalesce(1).checkpoint(eager=True)
+    coded = coded.select("split", "features", "label", "weight", "within_ss").checkpoint(eager=True)
+    # The cell table is small; few partitions keep per-tree task overhead low, and the
+    # count keeps a very large vocabulary from being squeezed into one task.
+    coded = coded.coalesce(max(1, coded.count() // CELLS_PER_PARTITION))
     stats = {
         r["split"]: (r["w"], r["within"], r["cells"])
         for r in coded.groupBy("split")

@@ -7,8 +7,11 @@ NULL, scores under one extra code per feature, so scoring never fails on new dat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from dwell.operators.sequence import global_position
 
 from dwell.settings import CATEGORICAL_FEATURES
 
@@ -20,13 +23,19 @@ def category_vocabulary(train: DataFrame, features=CATEGORICAL_FEATURES) -> Data
         counts = train.where(F.col(f).isNotNull()).groupBy(F.col(f).alias("_v")).agg(
             F.count(F.lit(1)).alias("train_rows")
         )
-        w = Window.orderBy("_v")
+        # Codes are positions in value order; the bucket (first code point of text, the
+        # number itself otherwise) keeps a large vocabulary from meeting in one task.
+        if isinstance(train.schema[f].dataType, T.StringType):
+            bucket = F.ascii(F.col("_v"))
+        else:
+            bucket = F.col("_v").cast("long")
+        ranked = global_position(counts, order=["_v"], bucket=bucket, name="_code")
         parts.append(
-            counts.select(
+            ranked.select(
                 F.lit(f).alias("feature"),
                 F.col("_v").cast("string").alias("value"),
                 "train_rows",
-                (F.row_number().over(w) - 1).cast("int").alias("code"),
+                F.col("_code").cast("int").alias("code"),
             )
         )
     out = parts[0]

@@ -374,3 +374,19 @@ UNION ALL SELECT 'drop_missing', 2, c0, c1 FROM c
 UNION ALL SELECT 'valid_range', 3, c1, c2 FROM c
 UNION ALL SELECT 'quartile_trim', 4, c2, c3 FROM c
 """
+
+QUARANTINE_EXPORT_ROWS_SQL = f"""
+SELECT item_id, area, shipping_container_id, timestamp_delivery_complete, weekday, hour, target_minutes,
+  CASE WHEN t IS NULL THEN 'missing_time'
+       WHEN area IS NULL THEN 'missing_area'
+       WHEN wd IS NULL THEN 'missing_weekday'
+       WHEN hr IS NULL THEN 'missing_hour'
+       WHEN y IS NULL THEN 'missing_target'
+       WHEN NOT (y > 0 AND y <= 20) THEN 'target_out_of_range'
+       WHEN hr NOT IN (16, 17, 18, 19, 20, 21, 22, 23, 0, 1, 2, 3) THEN 'hour_out_of_range'
+       WHEN NOT (wd BETWEEN 0 AND 6) THEN 'weekday_out_of_range' END AS reason
+FROM ({_EXPORT_PARSED_SQL})
+WHERE NOT (t IS NOT NULL AND area IS NOT NULL AND weekday IS NOT NULL AND hour IS NOT NULL AND target_minutes IS NOT NULL
+           AND y > 0 AND y <= 20 AND hr IN (16, 17, 18, 19, 20, 21, 22, 23, 0, 1, 2, 3) AND wd BETWEEN 0 AND 6)
+   OR t IS NULL OR wd IS NULL OR hr IS NULL OR y IS NULL
+"""

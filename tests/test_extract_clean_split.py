@@ -95,3 +95,10 @@ def test_split_and_encode(cleaned, duck):
     assert_same_rows(split.baseline_metrics_by_split(encoded), duck, split.BASELINE_METRICS_SQL)
     levels = rows_of(split.encoding_fallback_levels(encoded).where("split = 'train'").select("level"))
     assert set(k[0] for k in levels) == {"area_block"}
+
+
+def test_quarantine_covers_rows_dropped_before_trim(spark, root, duck):
+    q = jobs.quarantine_bad_export_rows(spark, root)
+    assert_same_rows(q, duck, clean.QUARANTINE_EXPORT_ROWS_SQL)
+    funnel = {r.stage: r.rows_after for r in jobs.export_cleaning_funnel(spark, root).collect()}
+    assert q.count() + funnel["valid_range"] == funnel["input"]
