@@ -557,3 +557,10 @@ def quarantine_bad_export_rows(spark: SparkSession, root: str) -> DataFrame:
     path = new_folder(spark, "export_quarantine")
     clean.quarantine_export_rows(read_table(spark, root, "service_gap_exports")).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def route_gap_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Timed stops whose gap is over three times their route's median gap."""
+    from dwell.plans import reports
+
+    return reports.route_gap_outliers(service_time_extract(spark, root))

@@ -355,3 +355,35 @@ SELECT model_name, model_version, trained_at_kst, storage_root, model_key, metad
   SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY recorded_at DESC, model_version DESC) AS rn
   FROM run_history) WHERE rn = 1
 """
+
+
+def route_gap_outliers(gaps: DataFrame, factor: float = 3.0, min_stops: int = 5) -> DataFrame:
+    """Timed stops whose gap exceeds ``factor`` times their route's median gap.
+
+    Such gaps are usually a missed scan or a break rather than service time; listing them
+    shows how much of what the range filter drops is explained by a few routes. Routes
+    with fewer than ``min_stops`` timed stops have no stable median and are skipped.
+    NULL routes form one route, as in extraction. The per-route median is an exact
+    percentile, pre-aggregated in every task before the shuffle.
+    """
+    stats = gaps.groupBy("route_id").agg(
+        F.count(F.lit(1)).alias("route_stops"),
+        F.percentile(F.col("service_minutes").cast("double"), F.lit(0.5)).alias("route_median"),
+    ).where(F.col("route_stops") >= min_stops)
+    joined = gaps.join(stats, gaps["route_id"].eqNullSafe(stats["route_id"]), "inner").drop(stats["route_id"])
+    return joined.where(F.col("service_minutes") > F.lit(factor) * F.col("route_median")).select(
+        "route_id", "item_id", "completed_at", "service_minutes", "route_stops", "route_median",
+        F.try_divide(F.col("service_minutes").cast("double"), F.col("route_median")).alias("ratio"),
+    )
+
+
+ROUTE_GAP_OUTLIERS_SQL = """
+WITH s AS (
+  SELECT route_id, count(*) AS route_stops, quantile_cont(service_minutes, 0.5) AS route_median
+  FROM extracted GROUP BY route_id HAVING count(*) >= 5
+)
+SELECT e.route_id, e.item_id, e.completed_at, e.service_minutes, s.route_stops, s.route_median,
+       CASE WHEN s.route_median = 0 THEN NULL ELSE e.service_minutes / s.route_median END AS ratio
+FROM extracted e JOIN s ON e.route_id IS NOT DISTINCT FROM s.route_id
+WHERE e.service_minutes > 3 * s.route_median
+"""

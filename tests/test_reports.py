@@ -104,3 +104,18 @@ def test_heavy_sectors_bounds(spark, root, duck):
     for code, r in got.items():
         assert abs(r.items_estimate - exact[code]) <= 0.001 * n
     assert 0.08 <= got["GW7"].share_estimate <= 0.13
+
+
+def test_route_gap_outliers(spark, root, duck):
+    duck.execute(f"CREATE OR REPLACE TEMP TABLE extracted AS {extract.SERVICE_TIME_EXTRACT_SQL}")
+    assert_same_rows(jobs.route_gap_outliers(spark, root), duck, reports.ROUTE_GAP_OUTLIERS_SQL)
+
+
+def test_route_gap_outliers_hand_rows(spark):
+    # Made-up gaps: route 1 has one long gap; NULL routes form one route.
+    rows = [(1, i, 4) for i in range(6)] + [(1, 6, 40)] + [(None, 10 + i, 2) for i in range(5)] + [(None, 20, 7)]
+    df = spark.createDataFrame(
+        [(r, i, None, m) for r, i, m in rows], "route_id long, item_id long, completed_at timestamp_ntz, service_minutes long"
+    )
+    got = sorted((r.route_id, r.item_id, r.ratio) for r in reports.route_gap_outliers(df).collect())
+    assert got == [(None, 20, 3.5), (1, 6, 10.0)]
