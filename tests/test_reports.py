@@ -117,5 +117,5 @@ def test_route_gap_outliers_hand_rows(spark):
     df = spark.createDataFrame(
         [(r, i, None, m) for r, i, m in rows], "route_id long, item_id long, completed_at timestamp_ntz, service_minutes long"
     )
-    got = sorted((r.route_id, r.item_id, r.ratio) for r in reports.route_gap_outliers(df).collect())
-    assert got == [(None, 20, 3.5), (1, 6, 10.0)]
+    got = {(r.route_id, r.item_id, r.ratio) for r in reports.route_gap_outliers(df).collect()}
+    assert got == {(None, 20, 3.5), (1, 6, 10.0)}
