@@ -9,7 +9,6 @@ Exact percentiles use ``percentile``, whose buffer holds one counter per distinc
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
