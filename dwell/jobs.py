@@ -564,3 +564,16 @@ def route_gap_outliers(spark: SparkSession, root: str) -> DataFrame:
     from dwell.plans import reports
 
     return reports.route_gap_outliers(service_time_extract(spark, root))
+
+
+# Reference SQL (DuckDB): ``valid`` is the view of range-valid extracted rows, ``extracted``
+# and ``cleaned`` the views of the extract and of the cleaned rows.
+AREA_BLOCK_SERVICE_MEANS_SQL = """
+SELECT v.area, tb.block_label AS time_block, count(*) AS rows, avg(v.service_minutes) AS mean_minutes
+FROM valid v LEFT JOIN time_blocks tb ON tb.hour = v.hour GROUP BY 1, 2
+"""
+
+DATASET_SUMMARY_SQL = """
+SELECT (SELECT count(*) FROM extracted) AS raw_rows, (SELECT count(*) FROM cleaned) AS processed_rows,
+       (SELECT count(DISTINCT area) FROM cleaned) AS unique_areas
+"""

@@ -238,3 +238,13 @@ AREA_FROM_SECTOR_SQL = """
 SELECT sector_code, regexp_replace(sector_code, '[0-9]', '', 'g') AS area, count(*) AS items
 FROM delivery_items WHERE sector_code IS NOT NULL GROUP BY sector_code
 """
+
+PREVIOUS_COMPLETION_SQL = f"""
+WITH c AS ({LAG_INPUT_ROWS_SQL})
+SELECT item_id, route_id, delivery_completed_at,
+       row_number() OVER w AS stop_index,
+       lag(delivery_completed_at) OVER w AS prev_completed_at,
+       CAST((epoch_us(delivery_completed_at) - epoch_us(lag(delivery_completed_at) OVER w)) // 60000000 AS BIGINT)
+         AS gap_minutes
+FROM c WINDOW w AS (PARTITION BY route_id ORDER BY delivery_completed_at, item_id)
+"""

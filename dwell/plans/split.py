@@ -127,3 +127,36 @@ SELECT split, count(*) AS rows,
        100 * avg(CASE WHEN 100 * abs(service_minutes - encoded_mean) / service_minutes <= 30 THEN 1.0 ELSE 0.0 END) AS under_30
 FROM encoded GROUP BY split
 """
+
+# Reference SQL (DuckDB) over the view ``encoded`` (rows of split_and_encode).
+SPLIT_SUMMARY_SQL = """
+SELECT split, count(*) AS rows, min(completed_at) AS min_completed_at, max(completed_at) AS max_completed_at
+FROM encoded GROUP BY split
+"""
+
+TARGET_MEAN_LOOKUPS_SQL = """
+SELECT CASE GROUPING(area, time_block) WHEN 0 THEN 'area_block' WHEN 1 THEN 'area' WHEN 2 THEN 'block'
+            ELSE 'global' END AS level,
+       area, time_block, count(*) AS rows, avg(service_minutes) AS mean
+FROM encoded WHERE split = 'train' GROUP BY CUBE (area, time_block)
+"""
+
+ENCODING_FALLBACK_LEVELS_SQL = """
+SELECT split,
+       CASE WHEN area_block_mean IS NOT NULL THEN 'area_block' WHEN area_mean IS NOT NULL THEN 'area'
+            WHEN block_mean IS NOT NULL THEN 'block' ELSE 'global' END AS level,
+       count(*) AS rows, avg(encoded_mean) AS mean_encoded
+FROM encoded GROUP BY 1, 2
+"""
+
+CATEGORY_VOCABULARY_SQL = """
+SELECT 'area' AS feature, area AS value, count(*) AS train_rows,
+       CAST(row_number() OVER (ORDER BY area) - 1 AS INTEGER) AS code
+FROM encoded WHERE split = 'train' GROUP BY area
+UNION ALL
+SELECT 'weekday', CAST(weekday AS VARCHAR), count(*), CAST(row_number() OVER (ORDER BY weekday) - 1 AS INTEGER)
+FROM encoded WHERE split = 'train' GROUP BY weekday
+UNION ALL
+SELECT 'hour', CAST(hour AS VARCHAR), count(*), CAST(row_number() OVER (ORDER BY hour) - 1 AS INTEGER)
+FROM encoded WHERE split = 'train' GROUP BY hour
+"""
