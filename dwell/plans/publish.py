@@ -378,3 +378,35 @@ def service_time_grid(spark: SparkSession, bundle: Bundle, s: Settings = DEFAULT
     return bundle.predict_cells(enc).select(
         "area", "weekday", "hour", "time_block", "encoded_mean", F.col("prediction").alias("predicted_minutes")
     )
+
+
+# Reference SQL (DuckDB) over ``encoded`` (rows of split_and_encode), score_requests and
+# time_blocks: request features with the train-only fallback mean.
+REQUEST_FEATURE_ENCODING_SQL = """
+WITH ab AS (SELECT area, time_block, avg(service_minutes) AS m FROM encoded WHERE split = 'train' GROUP BY ALL),
+a AS (SELECT area, avg(service_minutes) AS m FROM encoded WHERE split = 'train' GROUP BY ALL),
+b AS (SELECT time_block, avg(service_minutes) AS m FROM encoded WHERE split = 'train' GROUP BY ALL),
+g AS (SELECT avg(service_minutes) AS m FROM encoded WHERE split = 'train'),
+r AS (
+  SELECT request_id, regexp_replace(sector_code, '[0-9]', '', 'g') AS area,
+         CAST(isodow(eta_at + INTERVAL 9 HOUR) - 1 AS INTEGER) AS weekday,
+         CAST(hour(eta_at + INTERVAL 9 HOUR) AS INTEGER) AS hour
+  FROM score_requests
+)
+SELECT r.request_id, r.area, r.weekday, r.hour, tb.block_label AS time_block,
+       CASE WHEN ab.m IS NOT NULL THEN 'area_block' WHEN a.m IS NOT NULL THEN 'area'
+            WHEN b.m IS NOT NULL THEN 'block' ELSE 'global' END AS level,
+       coalesce(ab.m, a.m, b.m, g.m) AS encoded_mean
+FROM r
+LEFT JOIN time_blocks tb ON tb.hour = r.hour
+LEFT JOIN ab ON r.area = ab.area AND tb.block_label = ab.time_block
+LEFT JOIN a ON r.area = a.area
+LEFT JOIN b ON tb.block_label = b.time_block
+CROSS JOIN g
+"""
+
+ENCODING_COVERAGE_REQUESTS_SQL = f"""
+WITH f AS ({REQUEST_FEATURE_ENCODING_SQL})
+SELECT level, count(*) AS requests, count(*) / (SELECT count(*) FROM f) AS share, count(DISTINCT area) AS distinct_areas
+FROM f GROUP BY level
+"""

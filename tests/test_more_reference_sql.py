@@ -6,7 +6,7 @@ import pytest
 from conftest import assert_same_rows
 
 from dwell import jobs
-from dwell.plans import clean, extract, split
+from dwell.plans import clean, extract, publish, split
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +29,8 @@ def views(duck):
         ("target_mean_lookups", split.TARGET_MEAN_LOOKUPS_SQL),
         ("encoding_fallback_levels", split.ENCODING_FALLBACK_LEVELS_SQL),
         ("category_vocabulary", split.CATEGORY_VOCABULARY_SQL),
+        ("request_feature_encoding", publish.REQUEST_FEATURE_ENCODING_SQL),
+        ("encoding_coverage_requests", publish.ENCODING_COVERAGE_REQUESTS_SQL),
     ],
 )
 def test_query_matches_reference_sql(spark, root, views, name, sql):
