@@ -169,8 +169,11 @@ def area_from_sector_counts(items: DataFrame) -> DataFrame:
     )
 
 
-def service_time_extract_sql(table: str = "delivery_items", cutoff: str = "2026-08-03 03:00:00") -> str:
+def service_time_extract_sql(
+    table: str = "delivery_items", cutoff: str = "2026-08-03 03:00:00", with_driver: bool = False
+) -> str:
     """Reference SQL (DuckDB) for the extraction over ``table`` with a lookback cutoff."""
+    driver = "driver_id, " if with_driver else ""
     return f"""
 WITH days AS (
   SELECT driver_id, CAST(box_assigned_at + INTERVAL 9 HOUR AS DATE) AS work_date
@@ -188,7 +191,7 @@ WITH days AS (
       PARTITION BY route_id ORDER BY delivery_completed_at, item_id) AS prev
   FROM cand
 )
-SELECT item_id, regexp_replace(sector_code, '[0-9]', '', 'g') AS area, route_id,
+SELECT {driver}item_id, regexp_replace(sector_code, '[0-9]', '', 'g') AS area, route_id,
        delivery_completed_at AS completed_at,
        CAST(isodow(delivery_completed_at + INTERVAL 9 HOUR) - 1 AS INTEGER) AS weekday,
        CAST(hour(delivery_completed_at + INTERVAL 9 HOUR) AS INTEGER) AS hour,

@@ -386,3 +386,41 @@ SELECT e.route_id, e.item_id, e.completed_at, e.service_minutes, s.route_stops,
 FROM extracted e JOIN s ON e.route_id IS NOT DISTINCT FROM s.route_id
 WHERE e.service_minutes > 3 * s.route_median
 """
+
+
+ITEM_QUALITY_CHECKS_SQL = """
+WITH c AS (
+  SELECT count(*) AS n, count(DISTINCT item_id) AS ids,
+    count(*) FILTER (WHERE driver_id IS NULL) AS null_driver_id,
+    count(*) FILTER (WHERE route_id IS NULL) AS null_route_id,
+    count(*) FILTER (WHERE sector_code IS NULL) AS null_sector_code,
+    count(*) FILTER (WHERE route_type IS NULL) AS null_route_type,
+    count(*) FILTER (WHERE status IS NULL) AS null_status,
+    count(*) FILTER (WHERE box_assigned_at IS NULL) AS null_box_assigned_at,
+    count(*) FILTER (WHERE delivery_completed_at IS NULL) AS null_delivery_completed_at,
+    count(*) FILTER (WHERE delivery_failed_at IS NULL) AS null_delivery_failed_at,
+    count(*) FILTER (WHERE status NOT IN ('DELIVERY_COMPLETE', 'DELIVERY_FAILED', 'RETURNED', 'OUT_FOR_DELIVERY', 'CANCELLED')) AS noncanonical_status,
+    count(*) FILTER (WHERE route_type NOT IN ('REGULAR', 'EXPRESS', 'EXCLUDED')) AS noncanonical_route_type,
+    count(*) FILTER (WHERE regexp_full_match(sector_code, '[0-9]+')) AS sector_digits_only,
+    count(*) FILTER (WHERE regexp_matches(sector_code, '^\\s|\\s$')) AS sector_untrimmed,
+    count(*) FILTER (WHERE length(sector_code) > 20) AS sector_over_20_chars,
+    count(*) FILTER (WHERE delivery_completed_at < box_assigned_at) AS completed_before_assigned,
+    count(*) FILTER (WHERE delivery_completed_at > TIMESTAMP '2026-11-01 03:00:00') AS completed_after_as_of,
+    count(*) FILTER (WHERE delivery_completed_at - box_assigned_at > INTERVAL 1 DAY) AS completed_over_24h_after_assigned,
+    count(*) FILTER (WHERE status = 'DELIVERY_COMPLETE' AND delivery_completed_at IS NULL) AS complete_without_time,
+    count(*) FILTER (WHERE delivery_completed_at IS NOT NULL AND delivery_failed_at IS NOT NULL) AS completed_and_failed
+  FROM delivery_items
+)
+SELECT k AS "check", v AS rows, v / n AS share FROM (
+  UNPIVOT (SELECT *, n - ids AS repeated_row FROM c) ON COLUMNS(* EXCLUDE (n, ids)) INTO NAME k VALUE v
+)
+"""
+
+DRIVER_SERVICE_TIME_STATS_SQL = """
+WITH d AS (
+  SELECT driver_id, count(*) AS stops, avg(service_minutes) AS mean_minutes,
+         quantile_cont(service_minutes, 0.5) AS median_minutes, count(DISTINCT area) AS areas
+  FROM valid_with_driver GROUP BY driver_id
+)
+SELECT *, CAST(dense_rank() OVER (ORDER BY mean_minutes) AS INTEGER) AS speed_rank FROM d
+"""

@@ -6,7 +6,7 @@ import pytest
 from conftest import assert_same_rows
 
 from dwell import jobs
-from dwell.plans import clean, extract, publish, split
+from dwell.plans import clean, extract, publish, reports, split
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,16 @@ def views(duck):
         ("category_vocabulary", split.CATEGORY_VOCABULARY_SQL),
         ("request_feature_encoding", publish.REQUEST_FEATURE_ENCODING_SQL),
         ("encoding_coverage_requests", publish.ENCODING_COVERAGE_REQUESTS_SQL),
+        ("item_quality_checks", reports.ITEM_QUALITY_CHECKS_SQL),
     ],
 )
 def test_query_matches_reference_sql(spark, root, views, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, root), views, sql)
+
+
+def test_driver_stats_match_reference_sql(spark, root, views):
+    views.execute(
+        f"CREATE OR REPLACE TEMP TABLE valid_with_driver AS WITH extracted AS "
+        f"({extract.service_time_extract_sql(with_driver=True)}) {clean.RANGE_VALID_SQL}"
+    )
+    assert_same_rows(jobs.driver_service_time_stats(spark, root), views, reports.DRIVER_SERVICE_TIME_STATS_SQL)
