@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dwell.plans import clean, extract, split
 from dwell.settings import DEFAULT, Settings
 from dwell.sources import read_table
+from dwell.workspace import checkpointed
 
 # The run after the change log: the next daily run sees the merged item table.
 NEXT_DAY_AS_OF = dt.datetime(2026, 11, 3, 3, 0, 0)
@@ -530,7 +531,7 @@ def incremental_gap_table_refresh(spark: SparkSession, root: str) -> DataFrame:
     snapshot = items(spark, root)
     log = changes(spark, root)
     extract.service_time_extract(snapshot, DEFAULT).write.parquet(f"{work}/v1")
-    current = ch.current_item_state(snapshot, log).select(*ITEM_COLUMNS).checkpoint(eager=True)
+    current = ch.current_item_state(snapshot, log).select(*ITEM_COLUMNS).transform(checkpointed)
     refreshed = incremental.refresh_gaps(
         spark.read.parquet(f"{work}/v1"), snapshot, current, log, DEFAULT, DEFAULT.with_as_of(NEXT_DAY_AS_OF)
     )

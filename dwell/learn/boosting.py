@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from dwell.learn.vocabulary import category_vocabulary, encode_categories
 from dwell.settings import CATEGORICAL_FEATURES, DEFAULT, Settings
+from dwell.workspace import checkpointed
 
 CELL_KEYS = ("area", "weekday", "hour")
 CELLS_PER_PARTITION = 200_000
@@ -148,13 +149,13 @@ def _row_rmse(loss: list[float], weight: float, within: float) -> list[float]:
 def fit(encoded: DataFrame, s: Settings = DEFAULT) -> FittedModel:
     """Fit on train rows with validation early stopping; returns the best-round model."""
     train_rows = encoded.where(F.col("split") == "train")
-    vocabulary = category_vocabulary(train_rows).checkpoint(eager=True)
+    vocabulary = category_vocabulary(train_rows).transform(checkpointed)
     sizes = {r["feature"]: r["n"] for r in vocabulary.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
     sizes = {f: sizes.get(f, 0) for f in CATEGORICAL_FEATURES}
 
     cells = cell_table(encoded.where(F.col("split").isin("train", "valid")))
     coded = encode_categories(cells, vocabulary, sizes).withColumn("features", feature_column(sizes))
-    coded = coded.select("split", "features", "label", "weight", "within_ss").checkpoint(eager=True)
+    coded = coded.select("split", "features", "label", "weight", "within_ss").transform(checkpointed)
     # The cell table is small; few partitions keep per-tree task overhead low, and the
     # count keeps a very large vocabulary from being squeezed into one task.
     coded = coded.coalesce(max(1, coded.count() // CELLS_PER_PARTITION))
@@ -177,7 +178,7 @@ def fit(encoded: DataFrame, s: Settings = DEFAULT) -> FittedModel:
             feature_column(sizes),
             F.col("service_minutes").cast("double").alias("label"),
             F.lit(1.0).alias("weight"),
-        ).checkpoint(eager=True)
+        ).transform(checkpointed)
         train_in = raw.where(F.col("split") == "train")
         valid_in = raw.where(F.col("split") == "valid")
         within_train = within_valid = 0.0

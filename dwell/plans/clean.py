@@ -25,6 +25,7 @@ from dwell.functions import epoch_minutes, parse_number, parse_timestamp_utc
 from dwell.operators.quantiles import quartile_thresholds, with_quartiles
 from dwell.operators.sequence import global_position
 from dwell.settings import DEFAULT, REQUIRED_COLUMNS, Settings
+from dwell.workspace import checkpointed
 
 STAGES = ("input", "drop_missing", "valid_range", "quartile_trim")
 
@@ -77,7 +78,7 @@ def _check_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) ->
 def _materialize(flagged: DataFrame) -> DataFrame:
     """Checkpoint the flagged rows once; the trim, its quartiles and the positions all read
     them, so the extraction behind them runs one time. Fails on an empty input."""
-    rows = flagged.checkpoint(eager=True)
+    rows = flagged.transform(checkpointed)
     if rows.isEmpty():
         raise ValueError(EMPTY_MESSAGE)
     return rows

@@ -32,6 +32,7 @@ from dwell.plans import clean, extract, split, train
 from dwell.settings import CATEGORICAL_FEATURES, DEFAULT, FEATURE_COLUMNS, TARGET_COLUMN, Settings
 from dwell.sources.history import append_history, latest_run_per_model, read_history
 from dwell.sources.tables import METRIC_NAMES, RUN_HISTORY
+from dwell.workspace import checkpointed
 
 
 class VersionExistsError(RuntimeError):
@@ -266,7 +267,7 @@ def prepare_run(
         encoded.agg(F.count(F.lit(1)).alias("processed_rows"), F.count_distinct("area").alias("unique_areas"))
     )
     recorded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    record = run_record(spark, paths, trained_at, dataset, encoded, evaluation, s, recorded_at).checkpoint(eager=True)
+    record = run_record(spark, paths, trained_at, dataset, encoded, evaluation, s, recorded_at).transform(checkpointed)
     summary = record.select(
         F.lit(True).alias("success"),
         "model_version",

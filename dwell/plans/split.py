@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dwell.operators.encoding import attach_means, mean_lookups
 from dwell.operators.metrics import regression_metrics
 from dwell.settings import DEFAULT, Settings
+from dwell.workspace import checkpointed
 
 SPLITS = ("train", "valid", "test")
 
@@ -56,7 +57,7 @@ def split_and_encode(cleaned: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     rows all read them, and the checkpoint cuts the extraction lineage so a lost
     executor re-reads the written rows instead of re-running the extraction.
     """
-    rows = assign_split(cleaned.checkpoint(eager=True), s)
+    rows = assign_split(cleaned.transform(checkpointed), s)
     lookups = mean_lookups(rows.where(F.col("split") == "train"))
     return attach_means(rows, lookups).select(*ENCODED_COLUMNS, "level")
 

@@ -19,6 +19,7 @@ from dwell.operators import changes as ch
 from dwell.plans import extract, incremental
 from dwell.settings import Settings
 from dwell.sources.tables import DELIVERY_ITEM_CHANGES, ITEM_COLUMNS
+from dwell.workspace import checkpointed
 
 _GAPS = "item_id long, area string, route_id long, completed_at timestamp_ntz, weekday int, hour int, service_minutes long"
 
@@ -54,9 +55,9 @@ def stream_service_gaps(
         batch.select(*ch.CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
         logged = spark.read.parquet(f"{root}/changes")
         before = _state(snapshot, logged.where(F.col("batch_id") < batch_id).drop("batch_id"))
-        after = _state(snapshot, logged.where(F.col("batch_id") <= batch_id).drop("batch_id")).checkpoint(eager=True)
+        after = _state(snapshot, logged.where(F.col("batch_id") <= batch_id).drop("batch_id")).transform(checkpointed)
         mine = logged.where(F.col("batch_id") == batch_id).select("item_id")
-        routes = incremental.affected_routes(before, after, mine, s, s).checkpoint(eager=True)
+        routes = incremental.affected_routes(before, after, mine, s, s).transform(checkpointed)
         routes.write.mode("overwrite").parquet(f"{root}/routes/batch_id={batch_id}")
         incremental.recompute_routes(after, routes, s).write.mode("overwrite").parquet(f"{root}/rows/batch_id={batch_id}")
 

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +32,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one job run."""
     path = os.path.join(checkpoint_root(spark), "dwell", f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` in the shared checkpoint folder, with their lineage cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

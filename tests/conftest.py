@@ -42,7 +42,7 @@ def spark():
         .getOrCreate()
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="dwell-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dwell-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
