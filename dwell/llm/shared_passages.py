@@ -2,9 +2,10 @@
 
 Every 50-byte string is assigned to the smallest hash among the short strings inside it, its
 trigger, so equal strings share their trigger. Consecutive strings with one trigger form a
-phrase. A first exchange finds triggers that occur in more than one document; only strings in
-such phrases take part in a second exchange, which finds those that start in a document with a
-smaller id. Texts stay where they were read; only compressed keys and bitmaps move.
+phrase. A first exchange settles whole phrases: those that a smaller document id also has are
+repeats, and a phrase whose trigger occurs in no other phrase is complete. Only strings of the
+remaining phrases, mostly at the ends of copied passages, take part in a second exchange.
+Texts stay where they were read; only compressed keys and bitmaps move.
 
 A null text counts as empty. Null ids are smaller than all others; rows with equal ids never
 remove each other's text. An empty table gives an empty result.
@@ -22,18 +23,18 @@ from pyspark.sql import functions as F
 
 from dwell.llm.exchange import bits_of, exchange, messages, owners_for
 from dwell.llm.tables import stored, text_bytes
-from dwell.llm.text import byte_grams, sliding_minimum
+from dwell.llm.text import byte_grams, byte_ranges, sliding_minimum
 
 LENGTH = 50
 TRIGGER_BYTES = 24
 TRIGGER_BITS = 44
 STRING_BITS = 60
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
 LEAST_ID = np.iinfo(np.int64).min
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of about two megabytes of text: ids, byte offsets and the texts one after another."""
+    """Rows of about one megabyte of text: ids, byte offsets and the texts one after another."""
     ids, texts, size = [], [], 0
 
     def row() -> pa.RecordBatch:
@@ -74,19 +75,47 @@ class _Chunk:
         self.widths = np.diff(np.append(self.phrases, len(least)))
         self.triggers = least[self.phrases]
 
-    def phrase_documents(self) -> np.ndarray:
-        return self.ids[np.searchsorted(self.offsets, self.starts[self.phrases], side="right") - 1]
-
-    def strings(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, key and document (by position) of the strings in phrases with a shared trigger."""
-        keys, place = np.unique(self.triggers, return_inverse=True)
-        ids = self.phrase_documents()
-        low, high = np.full(len(keys), np.iinfo(np.int64).max), np.full(len(keys), LEAST_ID)
-        np.minimum.at(low, place, ids)
-        np.maximum.at(high, place, ids)
-        starts = self.starts[np.repeat((shared | (low < high))[place], self.widths)]
-        hashes = byte_grams(self.data, LENGTH)[starts] >> np.uint64(64 - STRING_BITS)
-        return starts, hashes, np.searchsorted(self.offsets, starts, side="right") - 1
+        first = self.starts[self.phrases]
+        ends = self.starts[self.phrases + self.widths - 1] + LENGTH
+        self.contents = byte_ranges(self.data, first, ends) >> np.uint64(16)
+        self.by_id = np.argsort(self.ids, kind="stable")
+        self.rank = np.empty(len(self.ids), np.int64)
+        self.rank[self.by_id] = np.arange(len(self.ids))
+
+    def _documents(self, starts: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.offsets, starts, side="right") - 1
+
+    def _earliest(self, starts: np.ndarray, place: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The document with the smallest id for each key, and which rows have a larger id."""
+        documents = self._documents(starts)
+        first = np.full(n, len(self.ids))
+        np.minimum.at(first, place, self.rank[documents])
+        first = self.by_id[first] if n else first
+        return first, self.ids[documents] > self.ids[first[place]]
+
+    def distinct_phrases(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct pairs of trigger and content, their documents, and each phrase's pair."""
+        order = np.lexsort((self.contents, self.triggers))
+        keys, contents = self.triggers[order], self.contents[order]
+        new = np.append(True, (keys[1:] != keys[:-1]) | (contents[1:] != contents[:-1]))[: len(keys)]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.cumsum(new) - 1
+        first, later = self._earliest(self.starts[self.phrases], place, int(new.sum()))
+        return keys[new], contents[new], first, place, later
+
+    def settled(self, answers: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
+        """Start of every string that whole phrases show to be repeated, and of the open ones."""
+        _, _, _, place, later = self.distinct_phrases()
+        repeated = bits_of(answers)[place] | later
+        undecided = bits_of(answers, "mixed")[place] & ~repeated
+        return self.starts[np.repeat(repeated, self.widths)], self.starts[np.repeat(undecided, self.widths)]
+
+    def distinct_strings(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct keys of the strings at ``starts``, their documents, and each string's key."""
+        hashes = byte_ranges(self.data, starts, starts + LENGTH) >> np.uint64(64 - STRING_BITS)
+        keys, place = np.unique(hashes, return_inverse=True)
+        first, later = self._earliest(starts, place, len(keys))
+        return keys, first, place, later
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, "_Chunk"]]:
@@ -96,30 +125,19 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, "_Chunk"]]:
             yield row, _Chunk(row)
 
 
-def _trigger_sender(owners: int):
+def _phrase_sender(owners: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, chunk in _rows(batches):
-            yield messages(chunk.number, np.unique(chunk.triggers), owners, TRIGGER_BITS)
+            keys, contents, first, _, _ = chunk.distinct_phrases()
+            yield messages(chunk.number, keys, owners, TRIGGER_BITS, first, chunk.ids, contents)
 
     return send
 
 
-def _first_documents(chunk: _Chunk, hashes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, the document of each with the smallest id, and every string's key."""
-    by_id = np.argsort(chunk.ids, kind="stable")
-    rank = np.empty(len(by_id), np.int64)
-    rank[by_id] = np.arange(len(by_id))
-    keys, place = np.unique(hashes, return_inverse=True)
-    first = np.full(len(keys), len(by_id))
-    np.minimum.at(first, place, rank[documents])
-    return keys, by_id[first] if len(keys) else first, place
-
-
 def _string_sender(owners: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, chunk in _rows(batches):
-            _, hashes, documents = chunk.strings(bits_of(row["shared"]))
-            keys, first, _ = _first_documents(chunk, hashes, documents)
+            keys, first, _, _ = chunk.distinct_strings(chunk.settled(row["phrases"])[1])
             yield messages(chunk.number, keys, owners, STRING_BITS, first, chunk.ids)
 
     return send
@@ -127,12 +145,12 @@ def _string_sender(owners: int):
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row, chunk in _rows(batches):
-        starts, hashes, documents = chunk.strings(bits_of(row["shared"]))
-        _, first, place = _first_documents(chunk, hashes, documents)
-        repeated = bits_of(row["seen"])[place] | (chunk.ids[documents] > chunk.ids[first[place]])
+        repeated, undecided = chunk.settled(row["phrases"])
+        _, _, place, later = chunk.distinct_strings(undecided)
+        repeated = np.concatenate([repeated, undecided[bits_of(row["seen"])[place] | later]])
         edges = np.zeros(len(chunk.data) + 1, np.int32)
-        np.add.at(edges, starts[repeated], 1)
-        np.add.at(edges, starts[repeated] + LENGTH, -1)
+        np.add.at(edges, repeated, 1)
+        np.add.at(edges, repeated + LENGTH, -1)
         gone = np.cumsum(edges[:-1]) > 0
         removed, spans, kept, digests = [], [], [], []
         for a, b in zip(chunk.offsets[:-1], chunk.offsets[1:]):
@@ -143,7 +161,14 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(text)
             digests.append(hashlib.sha256(text).hexdigest())
         yield pa.record_batch(
-            [pa.array(row["doc_id"], pa.int64()), pa.array(chunk.sizes), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(digests), pa.array(kept, pa.binary())],
+            [
+                pa.array(row["doc_id"], pa.int64()),
+                pa.array(chunk.sizes),
+                pa.array(removed, pa.int64()),
+                pa.array(spans, pa.int64()),
+                pa.array(digests, pa.string()),
+                pa.array(kept, pa.binary()),
+            ],
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"],
         )
 
@@ -157,7 +182,6 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
     chunks = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(_pack, "doc_id array<long>, n_bytes array<long>, text binary")
     chunks = stored(chunks.select(F.monotonically_increasing_id().alias("chunk"), "*"), "packed-texts")
     size = chunks.agg(F.sum(F.length("text"))).first()[0] or 0
-    owners = owners_for(size // 12)
-    shared = exchange(chunks, _trigger_sender(owners)).withColumnRenamed("seen", "shared")
-    earlier = exchange(shared, _string_sender(owners))
-    return earlier.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text binary")
+    phrases = exchange(chunks, _phrase_sender(owners_for(size // 16))).withColumnRenamed("seen", "phrases")
+    strings = exchange(phrases, _string_sender(owners_for(size // 8)))
+    return strings.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text binary")

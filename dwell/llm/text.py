@@ -89,6 +89,12 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
 
 
+def byte_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each byte string ``data[start:end]``."""
+    sums, down = _prefix_hashes(data)
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def byte_grams(data: np.ndarray, length: int) -> np.ndarray:
     """Hash of every string of ``length`` bytes, by its start."""
     if len(data) < length:
