@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dwell.llm.decontamination import benchmark_overlap
 from dwell.llm.exact_duplicates import exact_duplicates
 from dwell.llm.shared_passages import without_shared_passages
+from dwell.llm.toxicity import toxicity_scores
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -20,3 +22,13 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shared_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document repeats 50-byte strings of documents with smaller ids."""
     return without_shared_passages(table(spark, sf_dir, "documents")).drop("kept_text")
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document that lie in ten-word windows of benchmark items."""
+    return benchmark_overlap(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels that are not held out."""
+    return toxicity_scores(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
