@@ -180,8 +180,8 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
     end inside a character). Strings are judged on the input, and overlapping ones all count.
     """
     chunks = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(_pack, "doc_id array<long>, n_bytes array<long>, text binary")
-    chunks = stored(chunks.select(F.monotonically_increasing_id().alias("chunk"), "*"), "packed-texts")
+    chunks = stored(chunks.select(F.monotonically_increasing_id().alias("chunk"), "*"), "packed-texts", group_bytes=8 * CHUNK_BYTES)
     size = chunks.agg(F.sum(F.length("text"))).first()[0] or 0
     phrases = exchange(chunks, _phrase_sender(owners_for(size // 16))).withColumnRenamed("seen", "phrases")
-    strings = exchange(phrases, _string_sender(owners_for(size // 8)))
+    strings = exchange(phrases, _string_sender(owners_for(size // 16)))
     return strings.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text binary")

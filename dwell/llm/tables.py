@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwell.workspace import new_folder
@@ -10,14 +10,15 @@ from dwell.workspace import new_folder
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, group_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """The rows of ``df`` written once to the shared work folder and read back.
 
     Later stages then re-read files instead of recomputing, also after an executor is lost.
+    ``group_bytes`` bounds what a writer or reader holds at once; lower it for wide rows.
     """
     spark = df.sparkSession
     path = new_folder(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", group_bytes).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -47,6 +48,3 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     rest = marked.where(F.col("_hot").isNull()).drop("_hot").join(cold, key, "left").withColumnRenamed("_cold", "_group")
     return found.unionByName(rest).select(*rows.columns, *[F.col(f"_group.{c}").alias(c) for c in names])
 
-
-def session(df: DataFrame) -> SparkSession:
-    return df.sparkSession
