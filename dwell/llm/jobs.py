@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwell.llm.decontamination import benchmark_overlap
 from dwell.llm.exact_duplicates import exact_duplicates
+from dwell.llm.near_duplicates import near_duplicate_groups
+from dwell.llm.packing import pack_documents
 from dwell.llm.shared_passages import without_shared_passages
+from dwell.llm.tokens import tokenizer_file
 from dwell.llm.toxicity import toxicity_scores
 
 
@@ -32,3 +35,13 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels that are not held out."""
     return toxicity_scores(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group and number of similar texts of every document, by shared five-word sequences."""
+    return near_duplicate_groups(table(spark, sf_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as tokens, packed into windows of 1,024."""
+    return pack_documents(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
