@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwell.llm.decontamination import benchmark_overlap
 from dwell.llm.exact_duplicates import exact_duplicates
+from dwell.llm.license_scan import license_labels
 from dwell.llm.near_duplicates import near_duplicate_groups
 from dwell.llm.packing import pack_documents
 from dwell.llm.shared_passages import without_shared_passages
+from dwell.llm.token_counts import token_counts
 from dwell.llm.tokens import tokenizer_file
 from dwell.llm.toxicity import toxicity_scores
 
@@ -45,3 +47,13 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents as tokens, packed into windows of 1,024."""
     return pack_documents(table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of every whole text, and which texts exceed a context of 4,096."""
+    return token_counts(table(spark, sf_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return license_labels(table(spark, sf_dir, "documents"))
