@@ -30,7 +30,7 @@ MESSAGE = pa.schema(
     ]
 )
 MESSAGE_DDL = "owner int, chunk long, n int, rest int, coded binary, detail binary, first binary, ids binary"
-KEYS_PER_OWNER = 1_000_000
+KEYS_PER_OWNER = 500_000
 
 
 def encode(keys: np.ndarray, bits: int) -> tuple[int, bytes]:
@@ -150,7 +150,7 @@ def _answer(table: pa.Table) -> pa.Table:
 
 
 def owners_for(keys: int) -> int:
-    """A power of two, so that an owner holds about a million keys at any input size."""
+    """A power of two, so that an owner holds about half a million keys at any input size."""
     return 1 << max(3, (int(keys) // KEYS_PER_OWNER).bit_length())
 
 

@@ -29,12 +29,12 @@ LENGTH = 50
 TRIGGER_BYTES = 24
 TRIGGER_BITS = 44
 STRING_BITS = 60
-CHUNK_BYTES = 1024 * 1024
+CHUNK_BYTES = 512 * 1024
 LEAST_ID = np.iinfo(np.int64).min
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of about one megabyte of text: ids, byte offsets and the texts one after another."""
+    """Rows of about half a megabyte of text: ids, byte offsets and the texts one after another."""
     ids, texts, size = [], [], 0
 
     def row() -> pa.RecordBatch:
@@ -123,6 +123,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, "_Chunk"]]:
         for i in range(batch.num_rows):
             row = {name: batch[name][i].as_py() for name in batch.schema.names}
             yield row, _Chunk(row)
+        pa.default_memory_pool().release_unused()
 
 
 def _phrase_sender(owners: int):
@@ -180,7 +181,7 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
     end inside a character). Strings are judged on the input, and overlapping ones all count.
     """
     chunks = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(_pack, "doc_id array<long>, n_bytes array<long>, text binary")
-    chunks = stored(chunks.select(F.monotonically_increasing_id().alias("chunk"), "*"), "packed-texts", group_bytes=8 * CHUNK_BYTES)
+    chunks = stored(chunks.select(F.monotonically_increasing_id().alias("chunk"), "*"), "packed-texts", group_bytes=16 * CHUNK_BYTES)
     size = chunks.agg(F.sum(F.length("text"))).first()[0] or 0
     phrases = exchange(chunks, _phrase_sender(owners_for(size // 16))).withColumnRenamed("seen", "phrases")
     strings = exchange(phrases, _string_sender(owners_for(size // 16)))

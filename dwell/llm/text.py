@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 * 1024 * 1024
+BLOCK_BYTES = 1024 * 1024
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 LOWER = np.arange(256, dtype=np.uint8)

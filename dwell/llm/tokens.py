@@ -6,14 +6,25 @@ import functools
 import json
 import os
 import re
+import struct
 
 import numpy as np
+import tiktoken
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 SPACES = re.compile(r"\s\s")
+# The split pattern of byte-level BPE vocabularies of this family.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHE_BYTES = 48 * 1024 * 1024
 
 
+def _byte_letters() -> dict[str, int]:
+    """The printable letter that stands for each byte in a byte-level vocabulary."""
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class ByteLevelTokenizer:
     """A byte-level BPE tokenizer file whose split pattern never joins text across a word gap.
 
@@ -27,12 +38,19 @@ class ByteLevelTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
-            self.special = [t["content"] for t in json.load(file).get("added_tokens", [])]
+            model = json.load(file)
+        self.special = [t["content"] for t in model.get("added_tokens", [])]
+        # New words are merged by tiktoken, several times as fast over the same vocabulary.
+        letters = _byte_letters()
+        ranks = {bytes(letters[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in self.special}
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
         self.size = 0
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _encoded(self, text: str) -> bytes:
+        if any(s in text for s in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids := self.words.encode_ordinary(text))}I", *ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers, without added tokens."""
@@ -47,9 +65,8 @@ class ByteLevelTokenizer:
         if self.size > CACHE_BYTES:
             self.known.clear()
             self.size = 0
-        new = list(set().union(*parts).difference(self.known))
-        for part, ids in zip(new, self._encoded(new)):
-            self.known[part] = ids
+        for part in set().union(*parts).difference(self.known):
+            ids = self.known[part] = self._encoded(part)
             self.size += 120 + len(part) + len(ids)
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
