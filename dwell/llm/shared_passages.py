@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dwell.llm.exchange import bits_of, exchange, messages, owners_for
 from dwell.llm.tables import stored, text_bytes
-from dwell.llm.text import byte_grams, byte_ranges, sliding_minimum
+from dwell.llm.text import byte_grams, byte_ranges, mix, sliding_minimum
 
 LENGTH = 50
 TRIGGER_BYTES = 24
@@ -63,7 +63,9 @@ class _Chunk:
         self.data = np.frombuffer(row["text"], np.uint8)
         self.sizes = np.array(row["n_bytes"], np.int64)
         self.offsets = np.append(0, np.cumsum(self.sizes))
-        least = sliding_minimum(byte_grams(self.data, TRIGGER_BYTES), LENGTH - TRIGGER_BYTES + 1) >> np.uint64(64 - TRIGGER_BITS)
+        least = sliding_minimum(byte_grams(self.data, TRIGGER_BYTES), LENGTH - TRIGGER_BYTES + 1)
+        # Minima crowd at small values; mixed again, they spread evenly over the owners.
+        least = mix(least) >> np.uint64(64 - TRIGGER_BITS)
         whole = np.zeros(len(least) + 1, np.int32)  # strings that lie in one text
         long = self.sizes >= LENGTH
         np.add.at(whole, self.offsets[:-1][long], 1)
