@@ -8,6 +8,7 @@ from dwell.llm.decontamination import benchmark_overlap
 from dwell.llm.exact_duplicates import exact_duplicates
 from dwell.llm.license_scan import license_labels
 from dwell.llm.near_duplicates import near_duplicate_groups
+from dwell.llm.near_passages import near_duplicate_passages
 from dwell.llm.packing import pack_documents
 from dwell.llm.shared_passages import without_shared_passages
 from dwell.llm.token_counts import token_counts
@@ -57,3 +58,8 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licence phrases and notices of every document."""
     return license_labels(table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of at least 50 words that nearly repeat in another document."""
+    return near_duplicate_passages(table(spark, sf_dir, "documents"))

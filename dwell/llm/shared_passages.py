@@ -176,14 +176,19 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """The documents as stored chunks of about half a megabyte, each with a number."""
+    chunks = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(_pack, "doc_id array<long>, n_bytes array<long>, text binary")
+    return stored(chunks.select(F.monotonically_increasing_id().alias("chunk"), "*"), "packed-texts", group_bytes=16 * CHUNK_BYTES)
+
+
 def without_shared_passages(docs: DataFrame) -> DataFrame:
     """Every document without the bytes that a smaller ``doc_id`` already has in strings of 50.
 
     Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept_text (bytes, which can
     end inside a character). Strings are judged on the input, and overlapping ones all count.
     """
-    chunks = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(_pack, "doc_id array<long>, n_bytes array<long>, text binary")
-    chunks = stored(chunks.select(F.monotonically_increasing_id().alias("chunk"), "*"), "packed-texts", group_bytes=16 * CHUNK_BYTES)
+    chunks = pack_texts(docs)
     size = chunks.agg(F.sum(F.length("text"))).first()[0] or 0
     phrases = exchange(chunks, _phrase_sender(owners_for(size // 16))).withColumnRenamed("seen", "phrases")
     strings = exchange(phrases, _string_sender(owners_for(size // 16)))
