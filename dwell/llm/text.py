@@ -52,7 +52,10 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary column in one array, and the offsets of its rows (nulls: empty)."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_binary()).fill_null(b"")
+    pa.default_memory_pool().release_unused()  # what earlier batches took
+    column = column.cast(pa.large_binary())
+    if column.null_count:
+        column = column.fill_null(b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     start, end = (int(offsets[0]), int(offsets[-1])) if len(column) else (0, 0)

@@ -15,7 +15,7 @@ BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 SPACES = re.compile(r"\s\s")
 # The split pattern of byte-level BPE vocabularies of this family.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_BYTES = 48 * 1024 * 1024
+CACHE_BYTES = 32 * 1024 * 1024
 
 
 def _byte_letters() -> dict[str, int]:

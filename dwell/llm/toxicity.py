@@ -49,7 +49,7 @@ class LexiconAutomaton:
     match every word that begins with them, exactly.
     """
 
-    def __init__(self, terms: list[bytes], max_states: int = 200_000) -> None:
+    def __init__(self, terms: list[bytes], max_states: int = 20_000) -> None:
         self.terms, self.max_states = terms, max_states
         self.children: list[dict[int, int]] = [{}]
         self.word_at: dict[int, int] = {}
@@ -129,7 +129,7 @@ class Lexicon:
 
     def look_up(self, word: bytes) -> tuple[int, int] | None:
         if word not in self.cache:
-            if len(self.cache) > 200_000:
+            if len(self.cache) > 100_000:
                 self.cache.clear()
             self.cache[word] = self.automaton.match(word)
         return self.cache[word]
