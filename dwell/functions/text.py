@@ -24,13 +24,18 @@ def area_from_sector(sector: Column | str) -> Column:
     return F.regexp_replace(_col(sector), "[0-9]", "")
 
 
+def _stripped(text: Column | str) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
 def parse_number(text: Column | str) -> Column:
     """Double from trimmed text, or NULL unless it is a plain decimal number.
 
     ``NaN``, ``inf``, ``1d``, ``1f`` and empty text are missing, where a bare cast
     would accept some of them.
     """
-    t = F.trim(_col(text))
+    t = _stripped(text)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
@@ -39,7 +44,7 @@ def parse_timestamp_utc(text: Column | str) -> Column:
 
     Anything that does not match the pattern, impossible dates included, is NULL.
     """
-    t = F.trim(_col(text))
+    t = _stripped(text)
     ok = t.rlike(TIMESTAMP_PATTERN)
     wall = F.concat_ws(
         " ",

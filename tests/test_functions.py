@@ -89,3 +89,10 @@ def test_timestamp_parsing_converts_offsets(spark):
         None,
         None,
     ]
+
+
+def test_tabs_and_line_breaks_around_values_are_stripped(spark):
+    from dwell.functions.text import parse_number, parse_timestamp_utc
+
+    row = spark.createDataFrame([("\t7\r\n", "\n2026-08-01 10:00:00\t")], "n string, t string").select(parse_number("n"), parse_timestamp_utc("t")).first()
+    assert row[0] == 7.0 and str(row[1]) == "2026-08-01 10:00:00"
