@@ -12,6 +12,7 @@ batches are done.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,10 @@ def read_gap_table(spark: SparkSession, root: str) -> DataFrame:
     try:
         touched = spark.read.parquet(f"{root}/routes")
         rows = spark.read.parquet(f"{root}/rows")
-    except Exception:
-        return base
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return base  # no batch has been written yet
     last = touched.groupBy("route_id").agg(F.max("batch_id").alias("_last"))
     fresh = rows.join(
         last, rows["route_id"].eqNullSafe(last["route_id"]) & (rows["batch_id"] == last["_last"]), "left_semi"
