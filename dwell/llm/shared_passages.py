@@ -14,7 +14,7 @@ remove each other's text. An empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwell.llm.exchange import bits_of, exchange, messages, owners_for
-from dwell.llm.tables import stored, text_bytes
+from dwell.llm.tables import stored_for_now, text_bytes
 from dwell.llm.text import byte_grams, byte_ranges, mix, sliding_minimum
 
 LENGTH = 50
@@ -176,10 +176,13 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def pack_texts(docs: DataFrame) -> DataFrame:
-    """The documents as stored chunks of about half a megabyte, each with a number."""
+def pack_texts(docs: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """The documents as stored chunks of about half a megabyte, each with a number.
+
+    The function returned with them removes their files.
+    """
     chunks = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(_pack, "doc_id array<long>, n_bytes array<long>, text binary")
-    return stored(chunks.select(F.monotonically_increasing_id().alias("chunk"), "*"), "packed-texts", group_bytes=16 * CHUNK_BYTES)
+    return stored_for_now(chunks.select(F.monotonically_increasing_id().alias("chunk"), "*"), "packed-texts", group_bytes=16 * CHUNK_BYTES)
 
 
 def without_shared_passages(docs: DataFrame) -> DataFrame:
@@ -188,7 +191,7 @@ def without_shared_passages(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept_text (bytes, which can
     end inside a character). Strings are judged on the input, and overlapping ones all count.
     """
-    chunks = pack_texts(docs)
+    chunks, _ = pack_texts(docs)
     size = chunks.agg(F.sum(F.length("text"))).first()[0] or 0
     phrases = exchange(chunks, _phrase_sender(owners_for(size // 16))).withColumnRenamed("seen", "phrases")
     strings = exchange(phrases, _string_sender(owners_for(size // 16)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +18,23 @@ def stored(df: DataFrame, purpose: str, group_bytes: int = 128 * 1024 * 1024) ->
     Later stages then re-read files instead of recomputing, also after an executor is lost.
     ``group_bytes`` bounds what a writer or reader holds at once; lower it for wide rows.
     """
+    return stored_for_now(df, purpose, group_bytes)[0]
+
+
+def stored_for_now(df: DataFrame, purpose: str, group_bytes: int = 128 * 1024 * 1024) -> tuple[DataFrame, Callable[[], None]]:
+    """Like ``stored``, with a function that removes the files written here.
+
+    Call it when everything that reads them is itself stored.
+    """
     spark = df.sparkSession
     path = new_folder(spark, purpose)
     df.write.option("parquet.block.size", group_bytes).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+
+    def remove() -> None:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return spark.read.schema(df.schema).parquet(path), remove
 
 
 def text_bytes(name: str = "text") -> Column:
@@ -47,4 +62,3 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     found = marked.where(F.col("_hot").isNotNull()).withColumn("_group", F.col("_hot")).drop("_hot")
     rest = marked.where(F.col("_hot").isNull()).drop("_hot").join(cold, key, "left").withColumnRenamed("_cold", "_group")
     return found.unionByName(rest).select(*rows.columns, *[F.col(f"_group.{c}").alias(c) for c in names])
-
