@@ -11,21 +11,22 @@ round is recovered exactly by adding the within-cell sum of squares back. The ce
 table has at most areas x 7 x 12 rows however many stops there are, so the tree
 learner's cost stays flat as the data grows.
 
-MLlib fits each tree to twice the residual of squared loss, so the shrinkage passed to
-``GBTRegressor`` is half the nominal learning rate. MLlib has no early stopping with
-patience: the ensemble is fitted in growing stages (each refit with the same seed
-reproduces the earlier trees), until validation RMSE has not improved for ``patience``
-rounds or the ceiling is reached; the final model is refitted at the best round.
+The ensemble starts from the train mean, a tree of one leaf, and every round adds a tree
+fitted to the remaining residuals, shrunken by the learning rate. ``GBTRegressor`` gives its
+first tree full weight, which follows small train sets too closely, and has no early stopping
+with patience. Here rounds are added until validation RMSE has not improved for ``patience``
+of them or the ceiling is reached; the model is the trees up to the best round.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import math
+import uuid
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwell.learn.vocabulary import category_vocabulary, encode_categories
@@ -33,7 +34,6 @@ from dwell.settings import CATEGORICAL_FEATURES, DEFAULT, Settings
 from dwell.workspace import checkpointed
 
 CELL_KEYS = ("area", "weekday", "hour")
-CELLS_PER_PARTITION = 200_000
 
 
 @dataclasses.dataclass
@@ -102,26 +102,33 @@ def predict(model: GBTRegressionModel, cells: DataFrame, vocabulary: DataFrame,
     return scored.drop("features", *[f"{f}_code" for f in CATEGORICAL_FEATURES])
 
 
-def _regressor(s: Settings, rounds: int, n_train: int, cells: bool, max_bins: int) -> GBTRegressor:
-    params = dict(
-        labelCol="label",
-        featuresCol="features",
+def _learner(s: Settings, n_train: float, max_bins: int) -> DecisionTreeRegressor:
+    """One round's tree; with too few rows for two leaves it is a single leaf."""
+    can_split = n_train >= 2 * s.min_rows_per_leaf
+    return DecisionTreeRegressor(
+        labelCol="residual",
         weightCol="weight",
-        lossType="squared",
-        maxIter=rounds,
-        stepSize=s.learning_rate / 2.0,
-        maxDepth=s.max_depth,
-        seed=s.seed,
+        maxDepth=s.max_depth if can_split else 0,
+        minWeightFractionPerNode=(s.min_rows_per_leaf - 0.5) / n_train if can_split else 0.0,
         maxBins=max_bins,
-        featureSubsetStrategy="all",
-        subsamplingRate=1.0,
-        cacheNodeIds=True,
+        seed=s.seed,
     )
-    if cells:
-        params.update(minInstancesPerNode=1, minWeightFractionPerNode=(s.min_rows_per_leaf - 0.5) / n_train)
-    else:
-        params.update(minInstancesPerNode=s.min_rows_per_leaf)
-    return GBTRegressor(**params)
+
+
+def _less(rows: DataFrame, tree: DecisionTreeRegressionModel, weight: float) -> DataFrame:
+    """``rows`` with the tree's weighted prediction taken off their residuals."""
+    left = F.col("residual") - F.lit(weight) * F.col("prediction")
+    return tree.transform(rows).withColumn("residual", left).drop("prediction")
+
+
+def ensemble(spark: SparkSession, trees: list[DecisionTreeRegressionModel], learning_rate: float) -> GBTRegressionModel:
+    """The first tree in full plus every later one times the learning rate."""
+    gateway, regression = spark.sparkContext._gateway, spark.sparkContext._jvm.org.apache.spark.ml.regression
+    parts = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(spark.sparkContext._jvm.double, len(trees))
+    for i, tree in enumerate(trees):
+        parts[i], weights[i] = tree._java_obj, learning_rate if i else 1.0
+    return GBTRegressionModel(regression.GBTRegressionModel(f"service-time-{uuid.uuid4().hex[:12]}", parts, weights))
 
 
 def early_stopping(valid_rmse: list[float], patience: int, max_rounds: int) -> tuple[int, int | None]:
@@ -154,50 +161,38 @@ def fit(encoded: DataFrame, s: Settings = DEFAULT) -> FittedModel:
     sizes = {f: sizes.get(f, 0) for f in CATEGORICAL_FEATURES}
 
     cells = cell_table(encoded.where(F.col("split").isin("train", "valid")))
+    # MLlib wants as many rows as a feature has codes; a cell without weight stands for unknown values.
+    unknown = {"split": F.lit("train"), **{c: F.lit(0.0) for c in ("encoded_mean", "weight", "label", "within_ss")}}
+    cells = cells.unionByName(encoded.sparkSession.range(1).select(*[c.alias(n) for n, c in unknown.items()]), allowMissingColumns=True)
     coded = encode_categories(cells, vocabulary, sizes).withColumn("features", feature_column(sizes))
-    coded = coded.select("split", "features", "label", "weight", "within_ss").transform(checkpointed)
-    # The cell table is small; few partitions keep per-tree task overhead low, and the
-    # count keeps a very large vocabulary from being squeezed into one task.
-    coded = coded.coalesce(max(1, coded.count() // CELLS_PER_PARTITION))
+    # Dealt by value, the rows get as many partitions as their size asks for, usually one.
+    coded = coded.select("split", "features", "label", "weight", "within_ss").repartition("split", "label").transform(checkpointed)
     stats = {
-        r["split"]: (r["w"], r["within"], r["cells"])
-        for r in coded.groupBy("split")
-        .agg(F.sum("weight").alias("w"), F.sum("within_ss").alias("within"), F.count(F.lit(1)).alias("cells"))
-        .collect()
+        r["split"]: (r["w"], r["within"])
+        for r in coded.groupBy("split").agg(F.sum("weight").alias("w"), F.sum("within_ss").alias("within")).collect()
     }
-    n_train, within_train, n_cells = stats["train"]
-    n_valid, within_valid, _ = stats["valid"]
-    use_cells = (s.min_rows_per_leaf - 0.5) / n_train < 0.5
-    if use_cells:
-        train_in = coded.where(F.col("split") == "train")
-        valid_in = coded.where(F.col("split") == "valid")
-    else:
-        raw = encode_categories(encoded.where(F.col("split").isin("train", "valid")), vocabulary, sizes)
-        raw = raw.select(
-            "split",
-            feature_column(sizes),
-            F.col("service_minutes").cast("double").alias("label"),
-            F.lit(1.0).alias("weight"),
-        ).transform(checkpointed)
-        train_in = raw.where(F.col("split") == "train")
-        valid_in = raw.where(F.col("split") == "valid")
-        within_train = within_valid = 0.0
-    max_bins = max(32, max(sizes.values()) + 1)
-
-    rounds = min(s.first_stage_rounds, s.max_rounds)
-    while True:
-        model = _regressor(s, rounds, int(n_train), use_cells, max_bins).fit(train_in)
-        valid_curve = _row_rmse(model.evaluateEachIteration(valid_in, "squared"), n_valid, within_valid)
+    train_in, valid_in = coded.where(F.col("split") == "train"), coded.where(F.col("split") == "valid")
+    learner = _learner(s, stats["train"][0], max(32, max(sizes.values()) + 1))
+
+    left = train_in.select("features", "weight", F.col("label").alias("residual"))
+    trees = [learner.copy({learner.maxDepth: 0}).fit(left)]
+    left = _less(left, trees[0], 1.0)
+    stop = None
+    while stop is None:
+        # A stored residual table every few rounds keeps the plans of later rounds short.
+        left = left.transform(checkpointed)
+        for _ in range(min(s.rounds_per_check, s.max_rounds + 1 - len(trees))):
+            # A tree without a split leaves the residuals as they are, and so would the next.
+            settled = len(trees) > 1 and trees[-1].depth == 0
+            trees.append(trees[-1] if settled else learner.fit(left))
+            left = left if settled else _less(left, trees[-1], s.learning_rate)
+        model = ensemble(encoded.sparkSession, trees, s.learning_rate)
+        valid_curve = _row_rmse(model.evaluateEachIteration(valid_in, "squared")[1:], *stats["valid"])
         best, stop = early_stopping(valid_curve, s.patience, s.max_rounds)
-        if stop is not None or rounds >= s.max_rounds:
-            stop = stop or rounds
-            break
-        rounds = min(s.max_rounds, max(2 * rounds, best + s.patience))
-    train_curve = _row_rmse(model.evaluateEachIteration(train_in, "squared"), n_train, within_train)
+    train_curve = _row_rmse(model.evaluateEachIteration(train_in, "squared")[1:], *stats["train"])
     curve = [(r, train_curve[r - 1], valid_curve[r - 1]) for r in range(1, stop + 1)]
-    final = model if best == rounds else _regressor(s, best, int(n_train), use_cells, max_bins).fit(train_in)
     return FittedModel(
-        model=final,
+        model=ensemble(encoded.sparkSession, trees[: best + 1], s.learning_rate),
         vocabulary=vocabulary,
         sizes=sizes,
         best_round=best,

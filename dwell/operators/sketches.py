@@ -1,97 +1,25 @@
-"""Heavy hitters with mergeable Misra-Gries summaries.
-
-Each task summarises its rows into at most ``k`` (key, count) counters: it counts its
-keys, then subtracts the (k+1)-th largest count from every counter and keeps the
-positive ones. Summaries are merged by adding counters per key and reducing to ``k``
-counters again. The final counters never overestimate a key and underestimate it by
-at most N/(k+1) over N rows, so with k >= 2/(threshold gap) every key above the report
-threshold is found and no key far below it appears. What crosses the network is at
-most ``k`` rows per task, however many distinct keys the data holds.
-"""
+"""Heavy hitters: keys that hold a given share of all rows, in one bounded-memory pass."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def misra_gries(df: DataFrame, key: str, k: int) -> DataFrame:
-    """(key, count estimate) counters summarising ``df[key]`` (NULL keys are skipped)."""
-    schema = f"`{key}` {df.schema[key].dataType.simpleString()}, mg_count long, rows long"
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Self-contained, so Python workers need nothing but numpy and pandas.
-        def _reduce(keys: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-            if len(counts) <= k:
-                return keys, counts
-            cut = np.partition(counts, len(counts) - k - 1)[len(counts) - k - 1]
-            keep = counts > cut
-            return keys[keep], counts[keep] - cut
-
-        total = 0
-        acc: dict = {}
-        for pdf in batches:
-            col = pdf[key]
-            total += len(col)
-            vc = col.dropna().value_counts()
-            for kk, cc in zip(vc.index, vc.to_numpy()):
-                acc[kk] = acc.get(kk, 0) + int(cc)
-            if len(acc) > 4 * k:
-                ks, cs = _reduce(np.array(list(acc.keys()), dtype=object), np.array(list(acc.values())), k)
-                acc = dict(zip(ks, cs.tolist()))
-        ks, cs = _reduce(np.array(list(acc.keys()), dtype=object), np.array(list(acc.values()), dtype=np.int64), k)
-        counts = np.asarray(cs, dtype=np.int64)
-        yield pd.DataFrame(
-            {
-                key: pd.Series(list(ks), dtype=object),
-                "mg_count": pd.Series(counts, dtype=np.int64),
-                "rows": pd.Series(np.zeros(len(counts), dtype=np.int64)),
-            }
-        )
-        yield pd.DataFrame(
-            {
-                key: pd.Series([None], dtype=object),
-                "mg_count": pd.Series([0], dtype=np.int64),
-                "rows": pd.Series([total], dtype=np.int64),
-            }
-        )
-
-    partial = df.select(key).mapInPandas(summarise, schema)
-    # Merge: counters of one key add up; one reduction to k counters over the merged
-    # table (at most k rows per task) gives the global summary.
-    merged = partial.groupBy(key).agg(F.sum("mg_count").alias("mg_count"), F.sum("rows").alias("rows"))
-    return merged
-
-
 def heavy_hitters(df: DataFrame, key: str, threshold: float, slack: float) -> DataFrame:
-    """Keys holding at least ``threshold`` of all rows (estimates within ``slack`` * N).
+    """Keys holding at least ``threshold`` of all rows, with counts within ``slack`` of all rows.
 
-    Keys under ``threshold - slack`` never appear; keys in between may.
+    Keys under ``threshold - slack`` never appear; keys in between may. NULL is no key, but its
+    rows count. Each task keeps a sketch of ``7 / slack`` keys, however many there are; its
+    counts are at most half the slack too high and never too low.
     """
-    k = int(np.ceil(2.0 / slack))
-    merged = misra_gries(df, key, k)
-    total = merged.agg(F.sum("rows").alias("_n"))
-    counters = merged.where(F.col(key).isNotNull()).select(key, "mg_count")
-    # Second reduction: subtract the (k+1)-th largest merged count.
-    ranked = counters.withColumn("_r", F.row_number().over(_desc_window()))
-    cut = ranked.where(F.col("_r") == k + 1).select(F.col("mg_count").alias("_cut"))
-    cut = cut.unionByName(counters.sparkSession.createDataFrame([(0,)], "_cut long")).agg(F.max("_cut").alias("_cut"))
-    est = ranked.crossJoin(F.broadcast(cut)).crossJoin(F.broadcast(total)).select(
-        key, (F.col("mg_count") - F.col("_cut")).alias("items_estimate"), "_n"
-    )
-    # Counters underestimate by at most N/(k+1) <= slack*N/2: report keys whose estimate
-    # clears the threshold less that error bound.
-    bar = F.col("_n") * F.lit(threshold - slack / 2.0)
-    return est.where((F.col("items_estimate") > 0) & (F.col("items_estimate") >= bar)).select(
-        key, "items_estimate", (F.col("items_estimate") / F.col("_n")).alias("share_estimate")
+    most, tracked = math.ceil(1 / (threshold - slack)), math.ceil(7 / slack)
+    top = F.expr(f"approx_top_k(`{key}`, {most}, {tracked}) FILTER (WHERE `{key}` IS NOT NULL)")
+    found = df.agg(F.count(F.lit(1)).alias("_n"), top.alias("_top")).select("_n", F.explode("_top").alias("_top"))
+    return found.where(F.col("_top.count") >= F.col("_n") * threshold).select(
+        F.col("_top.item").alias(key),
+        F.col("_top.count").alias("items_estimate"),
+        (F.col("_top.count") / F.col("_n")).alias("share_estimate"),
     )
-
-
-def _desc_window():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.col("mg_count").desc())

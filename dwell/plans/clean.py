@@ -57,30 +57,30 @@ def input_contract_report(df: DataFrame, required: Sequence[str] = REQUIRED_COLU
     return counts.select(F.inline(F.array(*entries)))
 
 
-EMPTY_MESSAGE = "Training dataset is empty."
+def _require_rows(df: DataFrame, s: Settings) -> None:
+    if df.isEmpty():
+        raise ValueError(f"Cleaning got no service gaps for the run as of {s.as_of} UTC")
 
 
-def validate_extract(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> None:
+def validate_extract(df: DataFrame, s: Settings = DEFAULT, required: Sequence[str] = REQUIRED_COLUMNS) -> None:
     """Fail on an empty input, then on absent required columns, naming all of them."""
-    if df.isEmpty():
-        raise ValueError(EMPTY_MESSAGE)
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise ValueError(f"Missing required columns: {missing}")
+    _require_rows(df, s)
+    absent = [c for c in required if c not in df.columns]
+    if absent:
+        raise ValueError(f"Cleaning needs {', '.join(absent)}; the input has only {', '.join(df.columns)}")
 
 
-def _check_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> None:
+def _check_columns(df: DataFrame, s: Settings) -> None:
     """Column check without running the input; an empty input still reports emptiness first."""
-    if any(c not in df.columns for c in required):
-        validate_extract(df, required)
+    if any(c not in df.columns for c in REQUIRED_COLUMNS):
+        validate_extract(df, s)
 
 
-def _materialize(flagged: DataFrame) -> DataFrame:
+def _materialize(flagged: DataFrame, s: Settings) -> DataFrame:
     """Checkpoint the flagged rows once; the trim, its quartiles and the positions all read
     them, so the extraction behind them runs one time. Fails on an empty input."""
     rows = flagged.transform(checkpointed)
-    if rows.isEmpty():
-        raise ValueError(EMPTY_MESSAGE)
+    _require_rows(rows, s)
     return rows
 
 
@@ -173,8 +173,8 @@ def _trim(flagged: DataFrame, s: Settings) -> DataFrame:
 
 def clean_training_rows(extracted: DataFrame, time_blocks: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Cleaned, trimmed, labelled and positioned gaps, ready for the chronological split."""
-    _check_columns(extracted)
-    flagged = _materialize(_stage_flags(standardize_extract(extracted), s))
+    _check_columns(extracted, s)
+    flagged = _materialize(_stage_flags(standardize_extract(extracted), s), s)
     target_type = "double" if isinstance(extracted.schema["service_minutes"].dataType, (T.StringType, T.FloatType, T.DoubleType)) else "long"
     out = _finish(_trim(flagged, s), time_blocks, "route_id", target_type)
     return out.select(
@@ -185,8 +185,8 @@ def clean_training_rows(extracted: DataFrame, time_blocks: DataFrame, s: Setting
 
 def clean_exported_gaps(exports: DataFrame, time_blocks: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """The legacy export cleaned by the same rules; service_minutes stays a double."""
-    _check_columns(exports.withColumnsRenamed(EXPORT_COLUMNS))
-    flagged = _materialize(_stage_flags(standardize_export(exports), s))
+    _check_columns(exports.withColumnsRenamed(EXPORT_COLUMNS), s)
+    flagged = _materialize(_stage_flags(standardize_export(exports), s), s)
     out = _finish(_trim(flagged, s), time_blocks, "shipping_container_id", "double")
     return out.select(
         "item_id", "area", "shipping_container_id", "completed_at", "weekday", "hour", "service_minutes",

@@ -33,9 +33,8 @@ def split_bounds(n: int, s: Settings = DEFAULT) -> tuple[int, int]:
     train_end, valid_end = int(n * s.train_fraction), int(n * s.valid_fraction)
     sizes = (train_end, valid_end - train_end, n - valid_end)
     if min(sizes) <= 0:
-        raise EmptySplitError(
-            f"Time split produced empty dataset. train={sizes[0]}, valid={sizes[1]}, test={sizes[2]}"
-        )
+        without = " and ".join(name for name, size in zip(SPLITS, sizes) if size <= 0)
+        raise EmptySplitError(f"{n} cleaned rows leave nothing for {without}: {dict(zip(SPLITS, sizes))}")
     return train_end, valid_end
 
 

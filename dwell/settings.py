@@ -53,7 +53,7 @@ class Settings:
     min_rows_per_leaf: int = 30
     max_depth: int = 5
     seed: int = 42
-    first_stage_rounds: int = 120
+    rounds_per_check: int = 20
     model_name: str = "svc-time"
 
     @property

@@ -52,7 +52,7 @@ def test_trim_labels_and_positions(spark, blocks):
 
 
 def test_empty_input_and_missing_columns_fail(spark, blocks):
-    with pytest.raises(ValueError, match="empty"):
+    with pytest.raises(ValueError, match="no service gaps"):
         clean.clean_training_rows(spark.createDataFrame([], EXTRACT), blocks)
     with pytest.raises(ValueError, match="hour"):
         clean.clean_training_rows(_extract(spark, [1, 2, 3]).drop("hour"), blocks)

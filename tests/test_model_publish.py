@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import math
 import tempfile
 
 import pytest
+from conftest import data_dir
 from pyspark.sql import functions as F
 
 from dwell import jobs
+from dwell.learn import boosting
 from dwell.learn.boosting import CELL_KEYS, early_stopping
-from dwell.plans import publish, train
+from dwell.plans import backtest, publish, train
+from dwell.settings import DEFAULT
 from dwell.sources import read_table
 from dwell.sources.history import latest_run_per_model, read_history
 from dwell.sources.tables import RUN_HISTORY
@@ -23,6 +27,33 @@ def test_early_stopping_rule():
     assert early_stopping([5, 4, 3], patience=3, max_rounds=3) == (3, 3)
 
 
+@pytest.mark.parametrize("n", [40, 400])
+def test_small_train_sets_use_the_same_learner(spark, n):
+    # Invented rows: area A takes 4 minutes and area B 8; under 60 train rows no split is allowed.
+    rows = [("train" if i < n else "valid", "AB"[i % 2], 1, 17, 4 + 4 * (i % 2), 6.0) for i in range(n + 20)]
+    encoded = spark.createDataFrame(rows, "split string, area string, weekday int, hour int, service_minutes long, encoded_mean double")
+    fitted = boosting.fit(encoded, dataclasses.replace(DEFAULT, patience=5, max_rounds=30))
+    got = {r.area: r.prediction for r in boosting.predict_rows(fitted, encoded).collect()}
+    shrunk = 2 * (1 - 0.97**30) if n >= 60 else 0
+    assert got == pytest.approx({"A": 6 - shrunk, "B": 6 + shrunk})
+    assert (fitted.best_round, fitted.stop_round) == ((30, 30) if n >= 60 else (1, 6))
+
+
+def test_model_is_no_worse_than_the_mean_on_the_smallest_tables(spark):
+    scores = jobs.model_vs_baseline(spark, data_dir("sf0.001")).where("split = 'test'").first()
+    assert scores.model_rmse <= 1.05 * scores.mean_rmse
+
+
+def test_backtest_keeps_a_week_without_train_rows(spark):
+    # Invented rows: one stop, and one five weeks later.
+    days = [dt.datetime(2026, 8, 3, 9), dt.datetime(2026, 9, 7, 9)]
+    cleaned = spark.createDataFrame(
+        [(i, i, "A", d, 0, 18, "b", 5) for i, d in enumerate(days)],
+        "position long, item_id long, area string, completed_at timestamp_ntz, weekday int, hour int, time_block string, service_minutes long",
+    )
+    assert [tuple(r) for r in backtest.weekly_backtest(spark, cleaned).collect()] == [(dt.date(2026, 9, 7), 0, 1, 1, None, None, None)]
+
+
 @pytest.fixture(scope="module")
 def published(spark, root):
     storage = tempfile.mkdtemp(prefix="dwell-models-")
