@@ -8,6 +8,7 @@ settings where needed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,8 +135,8 @@ def baseline_metrics_by_split(spark: SparkSession, root: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     """Extracted rows, cleaned rows and distinct areas after cleaning."""
-    extracted = service_time_extract(spark, root)
-    cleaned = clean.clean_training_rows(extracted, time_blocks(spark, root))
+    extracted = clean.stored_extract(service_time_extract(spark, root))
+    cleaned = clean.clean_stored_extract(extracted, time_blocks(spark, root))
     raw = extracted.agg(F.count(F.lit(1)).alias("raw_rows"))
     done = cleaned.agg(F.count(F.lit(1)).alias("processed_rows"), F.count_distinct("area").alias("unique_areas"))
     return raw.crossJoin(done)
@@ -217,21 +218,28 @@ def category_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 # --- publishing and scoring -------------------------------------------------------------
 
 
-def _publish_fresh(spark: SparkSession, root: str, s: Settings = DEFAULT):
-    """Publish a run into a fresh storage root under the session's checkpoint folder."""
+def _publish(spark: SparkSession, root: str, storage: str | None = None, s: Settings = DEFAULT):
+    """Publish a run under ``storage``, by default a fresh folder of the session's checkpoint folder."""
     from dwell.plans import publish
     from dwell.workspace import new_folder
 
-    storage = new_folder(spark, "models")
+    storage = storage or new_folder(spark, "models")
     prepared = publish.daily_train_and_publish(
         spark, items(spark, root), time_blocks(spark, root), storage, publish.history_path(storage), s
     )
     return storage, prepared
 
 
-def daily_train_and_publish(spark: SparkSession, root: str) -> DataFrame:
-    """The scheduled end-to-end run, published into a fresh storage root."""
-    _, prepared = _publish_fresh(spark, root)
+def daily_train_and_publish(
+    spark: SparkSession, root: str, storage: str | None = None, s: Settings = DEFAULT
+) -> DataFrame:
+    """The scheduled end-to-end run.
+
+    Runs given the same ``storage`` share one run history there, and each day's run becomes the
+    latest; ``s`` carries the as-of time and the model name. Without ``storage`` the run is
+    published into a fresh folder.
+    """
+    _, prepared = _publish(spark, root, storage, s)
     return prepared.summary
 
 
@@ -239,7 +247,7 @@ def publish_model_bundle(spark: SparkSession, root: str) -> DataFrame:
     """Publish a run, reload its bundle, verify it and list what it holds."""
     from dwell.plans import publish
 
-    _, prepared = _publish_fresh(spark, root)
+    _, prepared = _publish(spark, root)
     bundle = publish.load_bundle(spark, prepared.paths.model_path)
     publish.verify_bundle(bundle, prepared.run)
     return publish.bundle_entries(bundle)
@@ -249,7 +257,7 @@ def score_requests_with_latest(spark: SparkSession, root: str) -> DataFrame:
     """Publish the default run, then score every request with the latest published model."""
     from dwell.plans import publish
 
-    storage, _ = _publish_fresh(spark, root)
+    storage, _ = _publish(spark, root)
     requests = read_table(spark, root, "score_requests")
     return publish.score_requests_with_latest(spark, requests, publish.history_path(storage), DEFAULT.model_name)
 
@@ -258,7 +266,7 @@ def service_time_grid(spark: SparkSession, root: str) -> DataFrame:
     """Prediction table for every train area, weekday and operating hour of the latest run."""
     from dwell.plans import publish
 
-    _, prepared = _publish_fresh(spark, root)
+    _, prepared = _publish(spark, root)
     bundle = publish.load_bundle(spark, prepared.paths.model_path)
     return publish.service_time_grid(spark, bundle)
 
@@ -464,50 +472,53 @@ def status_transition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- streaming --------------------------------------------------------------------------
+#
+# Each job processes what has arrived and stops. Called again with the same ``work`` folder it
+# resumes after the last finished batch; without one it starts afresh.
 
 
-def stream_item_state_upsert(spark: SparkSession, root: str) -> DataFrame:
+def stream_item_state_upsert(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the change feed into the current item table; returns the final table."""
     from dwell.sources import stream_table
     from dwell.streaming import jobs as sj
     from dwell.workspace import new_folder
 
-    work = new_folder(spark, "item_state_stream")
+    work = work or new_folder(spark, "item_state_stream")
     sj.stream_item_changes(stream_table(spark, root, "delivery_item_changes"), work)
-    out = f"{work}/current_items"
+    out = f"{work}/current_items/{uuid.uuid4().hex}"  # readers of the table before keep it
     sj.current_items_from_stream(spark, items(spark, root), work).write.parquet(out)
     return spark.read.parquet(out)
 
 
-def stream_completions_per_area_15min(spark: SparkSession, root: str) -> DataFrame:
+def stream_completions_per_area_15min(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Completions per area and local 15-minute window from the change stream."""
     from dwell.sources import stream_table
     from dwell.streaming import jobs as sj
     from dwell.workspace import new_folder
 
-    work = new_folder(spark, "completions_stream")
+    work = work or new_folder(spark, "completions_stream")
     sj.stream_completions(stream_table(spark, root, "delivery_item_changes"), work)
     return sj.completions_per_area_15min(spark, work)
 
 
-def stream_ingest_lag_monitor(spark: SparkSession, root: str) -> DataFrame:
+def stream_ingest_lag_monitor(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Arrival delay of the change feed per ingest hour."""
     from dwell.sources import stream_table
     from dwell.streaming import jobs as sj
     from dwell.workspace import new_folder
 
-    work = new_folder(spark, "ingest_lag_stream")
+    work = work or new_folder(spark, "ingest_lag_stream")
     sj.stream_ingest_lag(stream_table(spark, root, "delivery_item_changes"), work)
     return sj.ingest_lag_monitor(spark, work)
 
 
-def stream_latest_run(spark: SparkSession, root: str) -> DataFrame:
+def stream_latest_run(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Each model's latest run, maintained from the run-history stream."""
     from dwell.sources import stream_table
     from dwell.streaming import jobs as sj
     from dwell.workspace import new_folder
 
-    work = new_folder(spark, "latest_run_stream")
+    work = work or new_folder(spark, "latest_run_stream")
     sj.stream_run_history(stream_table(spark, root, "run_history"), work)
     return sj.latest_run_from_stream(spark, work)
 
@@ -539,13 +550,13 @@ def incremental_gap_table_refresh(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/v2")
 
 
-def stream_service_gaps(spark: SparkSession, root: str) -> DataFrame:
+def stream_service_gaps(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Service gaps kept current from the change stream, route by route."""
     from dwell.sources import stream_table
     from dwell.streaming import gaps
     from dwell.workspace import new_folder
 
-    work = new_folder(spark, "gap_stream")
+    work = work or new_folder(spark, "gap_stream")
     return gaps.stream_service_gaps(
         spark, stream_table(spark, root, "delivery_item_changes"), items(spark, root), work, DEFAULT.with_as_of(NEXT_DAY_AS_OF)
     )

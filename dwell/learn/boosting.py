@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from dwell.learn.vocabulary import category_vocabulary, encode_categories
 from dwell.settings import CATEGORICAL_FEATURES, DEFAULT, Settings
-from dwell.workspace import checkpointed
+from dwell.workspace import checkpointed, stored_side
 
 CELL_KEYS = ("area", "weekday", "hour")
 
@@ -202,13 +202,14 @@ def fit(encoded: DataFrame, s: Settings = DEFAULT) -> FittedModel:
     )
 
 
-def predict_rows(fitted: FittedModel, encoded: DataFrame) -> DataFrame:
-    """Per-row prediction by scoring each distinct cell once and joining it back."""
-    cells = encoded.select(*CELL_KEYS, "encoded_mean").distinct()
-    scored = fitted.predict_cells(cells).select(
-        *[F.col(k).alias(f"_c_{k}") for k in CELL_KEYS], F.col("encoded_mean").alias("_c_em"), "prediction"
-    )
-    cond = [encoded[k].eqNullSafe(scored[f"_c_{k}"]) for k in CELL_KEYS] + [
-        encoded["encoded_mean"].eqNullSafe(scored["_c_em"])
-    ]
-    return encoded.join(scored, cond, "left").drop(*[f"_c_{k}" for k in CELL_KEYS], "_c_em")
+def predict_rows(fitted, rows: DataFrame) -> DataFrame:
+    """Add ``prediction`` to every row by scoring each (area, weekday, hour) cell once.
+
+    ``fitted`` is anything with ``predict_cells``: a fresh fit or a published bundle. The
+    encoded mean is a function of the cell, so the three keys are enough to join on.
+    """
+    cells = rows.groupBy(*CELL_KEYS).agg(F.max("encoded_mean").alias("encoded_mean"))
+    scored = fitted.predict_cells(cells).select(*[F.col(k).alias(f"_c_{k}") for k in CELL_KEYS], "prediction")
+    scored = stored_side(scored)
+    cond = [rows[k].eqNullSafe(scored[f"_c_{k}"]) for k in CELL_KEYS]
+    return rows.join(scored, cond, "left").drop(*[f"_c_{k}" for k in CELL_KEYS])

@@ -7,9 +7,8 @@ area-block, else area, else block, else the global mean. Matching is exact and
 case-sensitive, and a NULL key matches nothing.
 
 The lookup tables have one row per observed group, so their size follows the number of
-areas, not the number of rows. They are joined without hints: adaptive execution
-measures them at run time and broadcasts them when small, and keeps a shuffled join
-when they are not.
+areas, not the number of rows. They are computed once and stored; if the stored table is
+small it is broadcast, so the rows that get the means are not shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwell.workspace import stored_side
+
 LEVELS = ("area_block", "area", "block", "global")
 
 
@@ -33,6 +34,7 @@ def mean_lookups(train: DataFrame, target: str = "service_minutes") -> DataFrame
 
 def attach_means(rows: DataFrame, lookups: DataFrame) -> DataFrame:
     """Add area_block_mean, area_mean, block_mean, encoded_mean and the level used."""
+    lookups = stored_side(lookups)
     ab = lookups.where(F.col("level") == "area_block").select(
         F.col("area").alias("_ab_area"), F.col("time_block").alias("_ab_block"), F.col("mean").alias("area_block_mean")
     )

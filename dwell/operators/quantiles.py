@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 QUARTILE_PROBS = (0.25, 0.5, 0.75)
 
 
-def quartile_thresholds(df: DataFrame, value: str) -> DataFrame:
-    """One row: rows, q1, q2, q3 by linear interpolation at position p*(rows-1)."""
-    q = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(p) for p in QUARTILE_PROBS]))
+def quartile_thresholds(df: DataFrame, value: str, count: str | None = None) -> DataFrame:
+    """One row: rows, q1, q2, q3 by linear interpolation at position p*(rows-1).
+
+    ``count`` names a column saying how many rows each row stands for.
+    """
+    times = F.col(count) if count else F.lit(1)
+    q = F.percentile(F.col(value).cast("double"), F.array(*[F.lit(p) for p in QUARTILE_PROBS]), times)
     return (
-        df.agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
+        df.agg((F.sum(count) if count else F.count(F.lit(1))).alias("rows"), q.alias("_q"))
         .select(
             "rows",
             F.col("_q")[0].alias("q1"),
@@ -38,13 +42,13 @@ def quartile_label(value: Column, q1: Column, q2: Column, q3: Column) -> Column:
     )
 
 
-def with_quartiles(df: DataFrame, value: str) -> DataFrame:
+def with_quartiles(df: DataFrame, value: str, count: str | None = None) -> DataFrame:
     """Attach q1, q2, q3 and the quartile label of ``value`` to every row.
 
     The one-row threshold table is joined to every row; a one-row side is always
     broadcast, so the rows are not shuffled.
     """
-    th = quartile_thresholds(df, value).drop("rows")
+    th = quartile_thresholds(df, value, count).drop("rows")
     out = df.crossJoin(F.broadcast(th))
     return out.withColumn(
         "quartile", quartile_label(F.col(value), F.col("q1"), F.col("q2"), F.col("q3"))

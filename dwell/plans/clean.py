@@ -171,11 +171,20 @@ def _trim(flagged: DataFrame, s: Settings) -> DataFrame:
     return labelled.where(F.col("quartile").isin(list(s.quartiles_kept)))
 
 
+def stored_extract(extracted: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Every extracted row with parsed fields and the stages it passes, stored once."""
+    _check_columns(extracted, s)
+    return _materialize(_stage_flags(standardize_extract(extracted), s), s)
+
+
 def clean_training_rows(extracted: DataFrame, time_blocks: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Cleaned, trimmed, labelled and positioned gaps, ready for the chronological split."""
-    _check_columns(extracted, s)
-    flagged = _materialize(_stage_flags(standardize_extract(extracted), s), s)
-    target_type = "double" if isinstance(extracted.schema["service_minutes"].dataType, (T.StringType, T.FloatType, T.DoubleType)) else "long"
+    return clean_stored_extract(stored_extract(extracted, s), time_blocks, s)
+
+
+def clean_stored_extract(flagged: DataFrame, time_blocks: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """``clean_training_rows`` for callers that also count the rows of ``stored_extract``."""
+    target_type = "double" if isinstance(flagged.schema["service_minutes"].dataType, (T.StringType, T.FloatType, T.DoubleType)) else "long"
     out = _finish(_trim(flagged, s), time_blocks, "route_id", target_type)
     return out.select(
         "item_id", "area", "route_id", "completed_at", "weekday", "hour", "service_minutes",
@@ -200,15 +209,18 @@ def range_valid_rows(extracted: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     return flagged.where("_in_range").drop("_t", "_wd", "_hr", "_y", "_present", "_in_range")
 
 
+def _target_counts(flagged: DataFrame) -> DataFrame:
+    """Rows per stage reached and, in range, per target value: stored, so that quartiles and
+    counts both come from this small table and the input is read once."""
+    target = F.when(F.col("_in_range"), F.col("_y").cast("double"))
+    return flagged.groupBy("_present", "_in_range", target.alias("_y")).agg(F.count(F.lit(1)).alias("_n")).transform(checkpointed)
+
+
 def _funnel(flagged: DataFrame) -> DataFrame:
-    th = quartile_thresholds(flagged.where("_in_range"), "_y").select("q1", "q3")
+    counted = with_quartiles(_target_counts(flagged), "_y", "_n")
     trimmed = F.col("_in_range") & (F.col("_y") > F.col("q1")) & (F.col("_y") <= F.col("q3"))
-    counts = flagged.crossJoin(F.broadcast(th)).agg(
-        F.count(F.lit(1)).alias("c0"),
-        F.count_if(F.col("_present")).alias("c1"),
-        F.count_if(F.col("_in_range")).alias("c2"),
-        F.count_if(F.coalesce(trimmed, F.lit(False))).alias("c3"),
-    )
+    reached = [F.lit(True), F.col("_present"), F.col("_in_range"), trimmed]
+    counts = counted.agg(*[F.coalesce(F.sum(F.when(r, F.col("_n"))), F.lit(0)).alias(f"c{i}") for i, r in enumerate(reached)])
     entries = [
         F.struct(
             F.lit(name).alias("stage"),
@@ -259,14 +271,14 @@ def target_quartiles(extracted: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 
 def quartile_labels(extracted: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """Range-valid rows per quartile label, with the least and greatest minutes of each."""
-    valid = _stage_flags(standardize_extract(extracted), s).where("_in_range")
+    counts = _target_counts(_stage_flags(standardize_extract(extracted), s)).where("_in_range")
     return (
-        with_quartiles(valid, "_y")
+        with_quartiles(counts, "_y", "_n")
         .groupBy("quartile")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.min("service_minutes").cast("long").alias("min_minutes"),
-            F.max("service_minutes").cast("long").alias("max_minutes"),
+            F.sum("_n").alias("rows"),
+            F.min("_y").cast("long").alias("min_minutes"),
+            F.max("_y").cast("long").alias("max_minutes"),
         )
     )
 

@@ -5,7 +5,7 @@ A run's files live under ``{root}/{model}/artifacts/{version}/``:
 * ``model_bundle/`` -- the MLlib model (``model/``), the category vocabulary, the four
   mean lookups, the hour-block labels, and a ``manifest/`` written last, which names
   the attempt that wrote the bundle, its best round and its feature lists;
-* ``metadata.json/`` -- settings, dataset counts, split summary and metrics.
+* ``metadata.json`` -- settings, dataset counts, split summary and metrics.
 
 The run becomes visible only when its row is appended to the run-history table, after
 the bundle and metadata are complete. A version already in the history is never
@@ -32,7 +32,7 @@ from dwell.plans import clean, extract, split, train
 from dwell.settings import CATEGORICAL_FEATURES, DEFAULT, FEATURE_COLUMNS, TARGET_COLUMN, Settings
 from dwell.sources.history import append_history, latest_run_per_model, read_history
 from dwell.sources.tables import METRIC_NAMES, RUN_HISTORY
-from dwell.workspace import checkpointed
+from dwell.workspace import checkpointed, write_text
 
 
 class VersionExistsError(RuntimeError):
@@ -257,8 +257,8 @@ def prepare_run(
     paths = RunPaths(root, s.model_name, version)
     if version_recorded(read_history(spark, history), s.model_name, version):
         raise VersionExistsError(f"{s.model_name} version {version} is already recorded")
-    extracted = extract.service_time_extract(items, s)
-    cleaned = clean.clean_training_rows(extracted, time_blocks, s)
+    extracted = clean.stored_extract(extract.service_time_extract(items, s), s)
+    cleaned = clean.clean_stored_extract(extracted, time_blocks, s)
     encoded = split.split_and_encode(cleaned, s)
     run = train.train_model(encoded, s)
     lookups = mean_lookups(encoded.where(F.col("split") == "train"))
@@ -304,9 +304,9 @@ def write_run_files(spark: SparkSession, prepared: PublishedRun, time_blocks: Da
     """
     prepared.replaced_attempt = unrecorded_attempt(spark, prepared.paths.model_path)
     attempt = write_bundle(spark, prepared.run, prepared.lookups, time_blocks, prepared.paths, s)
-    prepared.record.drop("model_name", "metadata_key", "recorded_at").coalesce(1).write.mode("overwrite").option(
-        "ignoreNullFields", "false"
-    ).json(prepared.paths.metadata_path)
+    metadata = prepared.record.drop("model_name", "metadata_key", "recorded_at")
+    text = metadata.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()[0]
+    write_text(spark, prepared.paths.metadata_path, text)
     prepared.attempt = attempt
     return attempt
 
@@ -353,14 +353,7 @@ def score_requests_with_latest(
         raise RuntimeError(f"No published run of {model_name}")
     bundle = load_bundle(spark, latest[0]["model_key"])
     feats = request_features(requests, bundle.hour_labels, bundle.lookups, s)
-    cells = feats.select(*boosting.CELL_KEYS, "encoded_mean").distinct()
-    scored = bundle.predict_cells(cells).select(
-        *[F.col(k).alias(f"_c_{k}") for k in boosting.CELL_KEYS], F.col("encoded_mean").alias("_c_em"), "prediction"
-    )
-    cond = [feats[k].eqNullSafe(scored[f"_c_{k}"]) for k in boosting.CELL_KEYS] + [
-        feats["encoded_mean"].eqNullSafe(scored["_c_em"])
-    ]
-    return feats.join(scored, cond, "left").select(
+    return boosting.predict_rows(bundle, feats).select(
         "request_id", "area", "weekday", "hour", "time_block", "encoded_mean", F.col("prediction").alias("predicted_minutes")
     )
 

@@ -13,6 +13,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# A join side up to this size is sent whole to every executor.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,3 +42,28 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """The rows of ``df`` in the shared checkpoint folder, with their lineage cut."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_side(df: DataFrame) -> DataFrame:
+    """The checkpointed rows of one side of a join, hinted for broadcast if they are few.
+
+    Their size is measured on the stored rows: text lengths plus sixteen bytes a column. A
+    larger side gets no hint, and Spark then shuffles both.
+    """
+    side = checkpointed(df)
+    width = F.lit(16 * len(side.columns))
+    for name, kind in side.dtypes:
+        if kind == "string":
+            width = width + F.coalesce(F.octet_length(name), F.lit(0))
+    size = side.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(side) if size <= BROADCAST_BYTES else side
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """One object at ``path`` holding ``text``, in any storage Spark can write to."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        out.write(text.encode("utf-8"))
+    finally:
+        out.close()

@@ -102,3 +102,23 @@ def test_sink_commits_each_batch_once(spark, root):
     run_to_sink(stream, f"{work}/data", f"{work}/_checkpoint")
     run_to_sink(stream, f"{work}/data", f"{work}/_checkpoint")
     assert spark.read.parquet(f"{work}/data").count() == read_table(spark, root, "run_history").count()
+
+
+def test_jobs_resume_in_their_work_folder(spark, root, duck):
+    """Called again in the same folder, a job adds what arrived since, without double counts."""
+    _, paths = _arrival_files(spark, root, 2)
+    tables, work = tempfile.mkdtemp(prefix="dwell-tables-"), tempfile.mkdtemp(prefix="dwell-work-")
+    os.symlink(os.path.join(root, "delivery_items.parquet"), os.path.join(tables, "delivery_items.parquet"))
+    feed = os.path.join(tables, "delivery_item_changes.parquet")
+    os.mkdir(feed)
+    for path in paths:
+        for f in os.listdir(path):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(path, f), os.path.join(feed, os.path.basename(path) + "-" + f))
+        items = jobs.stream_item_state_upsert(spark, tables, f"{work}/items")
+        completions = jobs.stream_completions_per_area_15min(spark, tables, f"{work}/completions")
+        lag = jobs.stream_ingest_lag_monitor(spark, tables, f"{work}/lag")
+    assert_same_rows(items, duck, ch.CURRENT_ITEM_STATE_SQL)
+    assert_same_rows(completions, duck, sj.COMPLETIONS_PER_AREA_15MIN_SQL)
+    assert_same_rows(lag, duck, sj.INGEST_LAG_MONITOR_SQL)
+    assert spark.read.parquet(f"{work}/items/data").count() == read_table(spark, root, "delivery_item_changes").count()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import json
 import math
 import tempfile
 
@@ -101,6 +102,14 @@ def test_bundle_reloads_and_reproduces(spark, published):
     assert entries["hour_labels"] == 12 and entries["lookup_global"] == 1 and entries["model"] == 1
 
 
+def test_metadata_is_one_json_file(published):
+    _, _, p = published
+    with open(p.paths.metadata_path, encoding="utf-8") as f:
+        metadata = json.load(f)
+    assert metadata["model_version"] == p.paths.version
+    assert metadata["dataset"]["processed_rows"] == sum(metadata["split_summary"][f"{s}_rows"] for s in ("train", "valid", "test"))
+
+
 def test_unseen_categories_score(spark, published):
     _, _, p = published
     bundle = publish.load_bundle(spark, p.paths.model_path)

@@ -34,3 +34,23 @@ def test_change_merge_shuffles_once(spark, root):
 
     merged = _plan(ch.current_item_state(jobs.items(spark, root), jobs.changes(spark, root)), mode="simple")
     assert merged.count("Exchange hashpartitioning") == 1
+
+
+def test_encoding_leaves_rows_where_they_are(spark, root):
+    from dwell.operators.encoding import attach_means, mean_lookups
+
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        rows = jobs.clean_training_rows(spark, root).checkpoint()
+        plan = _plan(attach_means(rows, mean_lookups(rows)), mode="simple")
+    finally:
+        spark.conf.set(key, before)
+    assert "Exchange hashpartitioning" not in plan and "Expand" not in plan
+
+
+def test_reports_read_items_as_often_as_extraction(spark, root):
+    # What a report reads is stored when it is called, so its own plan reads no items.
+    for report in (jobs.cleaning_funnel, jobs.quartile_labels, jobs.dataset_summary):
+        assert "delivery_items" not in _plan(report(spark, root))
