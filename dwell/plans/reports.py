@@ -23,6 +23,7 @@ from dwell.functions import (
 )
 from dwell.operators.sequence import dense_rank_global
 from dwell.settings import DEFAULT, ROUTE_TYPES, STATUSES, Settings
+from dwell.workspace import checkpointed
 
 ITEM_CHECK_COLUMNS = (
     "driver_id", "route_id", "sector_code", "route_type", "status",
@@ -61,7 +62,7 @@ def driver_service_time_stats(valid_with_driver: DataFrame) -> DataFrame:
         F.percentile(y, F.lit(0.5)).alias("median_minutes"),
         F.count_distinct("area").alias("areas"),
     )
-    ranked = dense_rank_global(drivers, "mean_minutes", F.floor(F.col("mean_minutes")), name="speed_rank")
+    ranked = dense_rank_global(drivers, "mean_minutes", F.floor(1000 * F.col("mean_minutes")), name="speed_rank")
     return ranked.select("driver_id", "stops", "mean_minutes", "median_minutes", "areas", "speed_rank")
 
 
@@ -362,14 +363,18 @@ def route_gap_outliers(gaps: DataFrame, factor: float = 3.0, min_stops: int = 5)
     Such gaps are usually a missed scan or a break rather than service time; listing them
     shows how much of what the range filter drops is explained by a few routes. Routes
     with fewer than ``min_stops`` timed stops have no stable median and are skipped.
-    NULL routes form one route, as in extraction. The per-route median is an exact
+    NULL routes form one route, as in extraction; it may hold many rows, so its single
+    median is sent to them and they are not gathered. The per-route median is an exact
     percentile, pre-aggregated in every task before the shuffle.
     """
+    gaps = checkpointed(gaps)
     stats = gaps.groupBy("route_id").agg(
         F.count(F.lit(1)).alias("route_stops"),
         F.percentile(F.col("service_minutes").cast("double"), F.lit(0.5)).alias("route_median"),
     ).where(F.col("route_stops") >= min_stops)
-    joined = gaps.join(stats, gaps["route_id"].eqNullSafe(stats["route_id"]), "inner").drop(stats["route_id"])
+    without_route = stats.where(F.col("route_id").isNull()).drop("route_id")
+    unrouted = gaps.where(F.col("route_id").isNull()).crossJoin(F.broadcast(without_route))
+    joined = gaps.join(stats, "route_id").unionByName(unrouted)
     return joined.where(F.col("service_minutes") > F.lit(factor) * F.col("route_median")).select(
         "route_id", "item_id", "completed_at", "service_minutes", "route_stops", "route_median",
         F.try_divide(F.col("service_minutes").cast("double"), F.col("route_median")).alias("ratio"),
