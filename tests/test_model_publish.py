@@ -45,6 +45,29 @@ def test_model_is_no_worse_than_the_mean_on_the_smallest_tables(spark):
     assert scores.model_rmse <= 1.05 * scores.mean_rmse
 
 
+def test_model_reports_on_known_predictions(spark):
+    # Invented predictions of a made-up fit.
+    rows = [(0, "train", "A", 4, 5.0), (1, "test", "A", 4, 3.0), (2, "test", "A", 8, 5.0), (3, "test", "B", 5, 5.0)]
+    predictions = spark.createDataFrame(rows, "position long, split string, area string, service_minutes long, prediction double")
+    fitted = boosting.FittedModel(None, None, {}, best_round=1, stop_round=2, best_valid_rmse=1.5, curve=[(1, 2.0, 1.5), (2, 1.0, 1.75)])
+    run = train.TrainedRun(None, fitted, predictions)
+    assert sorted(map(tuple, train.residuals_by_area(run).collect())) == [("A", 2, 2.0, 2.0, math.sqrt(5)), ("B", 1, 0.0, 0.0, 0.0)]
+    assert sorted(map(tuple, train.learning_curve(spark, run).collect())) == [(1, "train", 2.0), (1, "valid", 1.5), (2, "train", 1.0), (2, "valid", 1.75)]
+    assert tuple(train.early_stopping_round(spark, run).first()) == (1, 2, 1.5, 2)
+
+
+def test_daily_runs_share_the_storage_they_are_given(spark):
+    storage, tables = tempfile.mkdtemp(prefix="dwell-models-"), data_dir("sf0.001")
+    short = dataclasses.replace(DEFAULT, patience=2, max_rounds=3, model_name="evening")
+    versions = []
+    for as_of in (DEFAULT.as_of, DEFAULT.as_of + dt.timedelta(days=1)):
+        versions.append(jobs.daily_train_and_publish(spark, tables, storage, short.with_as_of(as_of)).first().model_version)
+    history = read_history(spark, publish.history_path(storage))
+    assert sorted(r.model_version for r in history.collect()) == versions
+    latest = latest_run_per_model(history).first()
+    assert (latest.model_name, latest.model_version) == ("evening", versions[1])
+
+
 def test_backtest_keeps_a_week_without_train_rows(spark):
     # Invented rows: one stop, and one five weeks later.
     days = [dt.datetime(2026, 8, 3, 9), dt.datetime(2026, 9, 7, 9)]
