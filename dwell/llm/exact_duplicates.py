@@ -110,14 +110,15 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each set of equal texts, all columns unchanged."""
-    found = stored(exact_duplicates(docs).where("group_size > 1").select("doc_id", "kept"), "copies")
-    by_id = found.groupBy("doc_id").agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows"))
-    size = by_id.count() * 24
-    marked = docs.join(
-        small_or_shuffled(by_id.withColumnRenamed("doc_id", "_id"), size), F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_rows").isNotNull(), "left"
-    )
-    once = marked.where(F.col("_rows").isNull() | (F.col("_kept") & (F.col("_rows") == 1)))
-    # Rows that repeat an id: equal texts are told apart by nothing else, so any one stays.
+    found = stored(exact_duplicates(docs).where("group_size > 1").select("doc_id", "text_sha256", "kept"), "copies")
+    # An id may stand for several texts, so a row is known by its id and text together.
+    by_text = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_copy")).agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows"))
+    by_text = by_text.where("NOT _kept OR _rows > 1")
     folded = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    repeated = marked.where(F.col("_kept") & (F.col("_rows") > 1)).withColumn("_text", folded).dropDuplicates(["doc_id", "_text"])
+    marked = docs.withColumn("_digest", F.sha2(folded.cast("binary"), 256)).join(
+        small_or_shuffled(by_text, by_text.count() * 120), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_copy")), "left"
+    )
+    once = marked.where(F.col("_rows").isNull())
+    # Rows with the same id and text are told apart by nothing else, so any one stays.
+    repeated = marked.where("_kept").dropDuplicates(["doc_id", "_digest"])
     return once.select(*docs.columns).unionByName(repeated.select(*docs.columns))

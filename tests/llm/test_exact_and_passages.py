@@ -47,6 +47,15 @@ def test_documents_keep_one_row_per_text(spark):
     assert sorted((r.doc_id or 0, len(r.text or "")) for r in left.collect()) == [(3, 0), (4, 1), (6, 1), (7, 300_000), (9, 9), (2099, 8)]
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    # Invented rows: ids and null ids that stand for several texts, some of them copies.
+    rows = [(5, "x"), (5, "unique"), (9, "X"), (None, "y"), (None, "only here"), (None, None), (12, "y")]
+    rows += [(20, "a"), (21, "a"), (20, "b"), (3, "b"), (20, "b")]
+    left = without_exact_duplicates(documents(spark, rows)).collect()
+    want = [(5, "unique"), (9, "X"), (None, "only here"), (None, None), (12, "y"), (21, "a"), (20, "b")]
+    assert sorted(map(repr, map(tuple, left))) == sorted(map(repr, want))
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert exact_duplicates(none).count() == 0
