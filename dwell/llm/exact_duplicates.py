@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwell.llm.exchange import bits_of, exchange, messages, owners_for
-from dwell.llm.tables import join_groups, small_or_shuffled, stored, text_bytes
+from dwell.llm.tables import chunk_number, join_groups, small_or_shuffled, stored, text_bytes
 
 # Wide enough that, among 10**10 texts, one in a thousand is suspected wrongly; the digests clear it.
 FINGERPRINT_BITS = 44
@@ -88,7 +88,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     chunks = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(
         _digests, "doc_id array<long>, digest array<binary>, n_bytes array<long>"
     )
-    chunks = stored(chunks.select(F.monotonically_increasing_id().alias("chunk"), "*"), "digests")
+    chunks = stored(chunks.select(chunk_number().alias("chunk"), "*"), "digests")
     total = chunks.agg(F.sum(F.size("doc_id"))).first()[0] or 0
     rows = exchange(chunks, _sender(owners_for(total))).mapInArrow(
         _suspects, "doc_id long, row long, n_bytes long, text_sha256 string, suspect boolean"

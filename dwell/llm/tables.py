@@ -42,6 +42,16 @@ def text_bytes(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")
 
 
+def chunk_number() -> Column:
+    """A number for every row of a table of chunks, small enough to multiply by a chunk's rows.
+
+    Spark's own row numbers keep 33 bits for the rows of a partition. Chunks hold half a megabyte
+    or more, so 20 bits do for partitions of up to 512 GB, and leave room for eight million of them.
+    """
+    number = F.monotonically_increasing_id()
+    return F.shiftleft(F.shiftright(number, 33), 20) + F.pmod(number, F.lit(1 << 33))
+
+
 def small_or_shuffled(side: DataFrame, size: int) -> DataFrame:
     """Hint a broadcast for a side of known size if it is small; else leave a shuffled join."""
     return F.broadcast(side) if size <= BROADCAST_BYTES else side

@@ -1,21 +1,17 @@
-"""Token ids of whole texts, with the ids of repeated words remembered in each Python worker."""
+"""Token ids of whole texts under byte-level BPE vocabularies."""
 
 from __future__ import annotations
 
 import functools
 import json
 import os
-import re
 import struct
 
 import numpy as np
 import tiktoken
 
-BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-SPACES = re.compile(r"\s\s")
 # The split pattern of byte-level BPE vocabularies of this family.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_BYTES = 32 * 1024 * 1024
 
 
 def _byte_letters() -> dict[str, int]:
@@ -26,11 +22,7 @@ def _byte_letters() -> dict[str, int]:
 
 
 class ByteLevelTokenizer:
-    """A byte-level BPE tokenizer file whose split pattern never joins text across a word gap.
-
-    A single space between two other characters always begins a new token, so the parts
-    between such spaces can be encoded on their own and their ids joined.
-    """
+    """A byte-level BPE tokenizer file; texts without its special strings take a faster way."""
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -40,12 +32,10 @@ class ByteLevelTokenizer:
         with open(path, encoding="utf-8") as file:
             model = json.load(file)
         self.special = [t["content"] for t in model.get("added_tokens", [])]
-        # New words are merged by tiktoken, several times as fast over the same vocabulary.
+        # Texts are merged by tiktoken, several times as fast over the same vocabulary.
         letters = _byte_letters()
         ranks = {bytes(letters[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in self.special}
         self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[str, bytes] = {}
-        self.size = 0
 
     def _encoded(self, text: str) -> bytes:
         if any(s in text for s in self.special):
@@ -54,21 +44,7 @@ class ByteLevelTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers, without added tokens."""
-        parts = []
-        for text in texts:
-            if any(s in text for s in self.special):
-                parts.append([text])
-                continue
-            plain = not SPACES.search(text) and text[:1] != " " and text[-1:] != " "
-            first, *rest = text.split(" ") if plain else BETWEEN_WORDS.split(text)
-            parts.append([first, *[" " + r for r in rest]])
-        if self.size > CACHE_BYTES:
-            self.known.clear()
-            self.size = 0
-        for part in set().union(*parts).difference(self.known):
-            ids = self.known[part] = self._encoded(part)
-            self.size += 120 + len(part) + len(ids)
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        return [self._encoded(text) for text in texts]
 
 
 @functools.lru_cache(maxsize=2)
