@@ -20,6 +20,7 @@ from dwell.workspace import checkpointed
 
 # The run after the change log: the next daily run sees the merged item table.
 NEXT_DAY_AS_OF = dt.datetime(2026, 11, 3, 3, 0, 0)
+THREE_DAYS = tuple(dt.datetime(2026, 11, day, 3) for day in (1, 2, 3))
 
 
 def items(spark: SparkSession, root: str) -> DataFrame:
@@ -262,6 +263,47 @@ def score_requests_with_latest(spark: SparkSession, root: str) -> DataFrame:
     return publish.score_requests_with_latest(spark, requests, publish.history_path(storage), DEFAULT.model_name)
 
 
+def route_arrival_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the default run, then forecast with it when planned routes reach their stops."""
+    from dwell.plans import forecast, publish
+
+    storage, _ = _publish(spark, root)
+    requests = read_table(spark, root, "score_requests").dropDuplicates(["request_id"])
+    scored = publish.score_requests_with_latest(spark, requests, publish.history_path(storage), DEFAULT.model_name)
+    stops = requests.select("request_id", "route_id", "stop_seq", "eta_at").join(scored.select("request_id", "predicted_minutes"), "request_id")
+    return forecast.route_arrivals(stops)
+
+
+def consecutive_daily_runs(
+    spark: SparkSession, root: str, storage: str | None = None, days: tuple[dt.datetime, ...] = THREE_DAYS, s: Settings = DEFAULT
+) -> DataFrame:
+    """The scheduled run on consecutive days into one storage root, each on the items known by then.
+
+    Returns the runs of the shared history with the version each one followed. A later session
+    that is given the same ``storage`` continues that history; a day already recorded is refused.
+    """
+    from dwell.operators.changes import items_known_at
+    from dwell.plans import publish
+    from dwell.sources.history import read_history, run_sequence
+    from dwell.workspace import new_folder
+
+    storage = storage or new_folder(spark, "models")
+    history = publish.history_path(storage)
+    for day in days:
+        known = items_known_at(items(spark, root), changes(spark, root), day).transform(checkpointed)
+        publish.daily_train_and_publish(spark, known, time_blocks(spark, root), storage, history, s.with_as_of(day))
+    return run_sequence(read_history(spark, history).where(F.col("model_name") == s.model_name)).drop("model_name")
+
+
+def live_accuracy_after_publish(spark: SparkSession, root: str, s: Settings = DEFAULT) -> DataFrame:
+    """Publish a run, then score its stored model on deliveries completed until the next daily run."""
+    from dwell.plans import live, publish
+
+    _, prepared = _publish(spark, root, s=s)
+    bundle = publish.load_bundle(spark, prepared.paths.model_path)
+    return live.live_accuracy(bundle, service_time_extract_current(spark, root), s.as_of, NEXT_DAY_AS_OF, s)
+
+
 def service_time_grid(spark: SparkSession, root: str) -> DataFrame:
     """Prediction table for every train area, weekday and operating hour of the latest run."""
     from dwell.plans import publish
@@ -457,6 +499,13 @@ def service_time_extract_current(spark: SparkSession, root: str) -> DataFrame:
     return extract.service_time_extract(current, DEFAULT.with_as_of(NEXT_DAY_AS_OF))
 
 
+def explain_gap_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Service gaps that differ between this run and the next daily run, with the cause."""
+    from dwell.plans import compare
+
+    return compare.explain_gap_changes(items(spark, root), changes(spark, root), DEFAULT, DEFAULT.with_as_of(NEXT_DAY_AS_OF))
+
+
 def item_version_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version of every item with its validity interval."""
     from dwell.operators import changes as ch

@@ -91,6 +91,21 @@ def ordered_neighbours(
     return out.drop(*part, _RN, _PREV, _OFF, _PREV_LAST)
 
 
+def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, bucket: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` over a key's rows up to and including each row.
+
+    Split by ``bucket`` like ``ordered_neighbours``: sums run inside every bucket, and a small
+    table of bucket totals gives what the buckets before it add.
+    """
+    work, kcols = _key_columns(df.withColumn(_B, _non_null(bucket)), keys)
+    part = kcols + [_B]
+    fine = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    rows = work.withColumn(name, F.sum(value).over(fine.rowsBetween(Window.unboundedPreceding, 0)))
+    coarse = Window.partitionBy(*kcols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = rows.groupBy(*part).agg(F.sum(value).alias(_N)).select(*part, F.coalesce(F.sum(_N).over(coarse), F.lit(0)).alias(_OFF))
+    return rows.join(buckets, on=part, how="inner").withColumn(name, F.col(name) + F.col(_OFF)).drop(*part, _OFF)
+
+
 def global_position(df: DataFrame, order: Sequence[str], bucket: Column, name: str = "position") -> DataFrame:
     """Gapless 0-based position of every row in ``order`` over the whole table.
 
