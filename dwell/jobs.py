@@ -8,7 +8,6 @@ settings where needed.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -529,14 +528,11 @@ def status_transition_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_item_state_upsert(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the change feed into the current item table; returns the final table."""
     from dwell.sources import stream_table
-    from dwell.streaming import jobs as sj
+    from dwell.streaming.items import stream_items
     from dwell.workspace import new_folder
 
     work = work or new_folder(spark, "item_state_stream")
-    sj.stream_item_changes(stream_table(spark, root, "delivery_item_changes"), work)
-    out = f"{work}/current_items/{uuid.uuid4().hex}"  # readers of the table before keep it
-    sj.current_items_from_stream(spark, items(spark, root), work).write.parquet(out)
-    return spark.read.parquet(out)
+    return stream_items(spark, stream_table(spark, root, "delivery_item_changes"), items(spark, root), work).items()
 
 
 def stream_completions_per_area_15min(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

@@ -24,49 +24,41 @@ from pyspark.sql import functions as F
 from dwell.functions import local_date, ntz_literal
 from dwell.plans import extract
 from dwell.settings import Settings
+from dwell.sources.tables import ITEM_COLUMNS
 
 
 def _days(rows: DataFrame, s: Settings) -> DataFrame:
     return rows.select("driver_id", local_date("box_assigned_at", s.utc_offset_hours).alias("work_date"))
 
 
-def affected_routes(old_items: DataFrame, current_items: DataFrame, changed_ids: DataFrame, old: Settings, new: Settings) -> DataFrame:
+def affected_routes(
+    old_items: DataFrame, current_items: DataFrame, changed_ids: DataFrame, old: Settings, new: Settings, unique: bool = False
+) -> DataFrame:
     """route_id of every route whose gaps may differ between the two runs (NULL is a route).
 
     Items stored more than once on either side count as changed too: collapsing repeated
     copies changes their route's order and their driver-day's volume without any entry
-    in the change log.
+    in the change log. With ``unique`` both tables are known to hold every item once.
     """
-    repeated = [
-        t.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("item_id")
-        for t in (old_items, current_items)
-    ]
-    ids = changed_ids.select("item_id").unionByName(repeated[0]).unionByName(repeated[1]).distinct()
-    both = old_items.select(*extract_columns()).unionByName(current_items.select(*extract_columns()))
-    touched = both.join(ids, "item_id", "left_semi")
+    ids = changed_ids.select("item_id")
+    for table in () if unique else (old_items, current_items):
+        ids = ids.unionByName(table.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("item_id"))
+    ids = ids.distinct()
+    touched = old_items.select(*ITEM_COLUMNS).unionByName(current_items.select(*ITEM_COLUMNS)).join(ids, "item_id", "left_semi")
     days = _days(touched, new).where(F.col("driver_id").isNotNull() & F.col("work_date").isNotNull()).distinct()
-    lo, hi = sorted([old.cutoff, new.cutoff])
-    lo_day = local_date(ntz_literal(lo), new.utc_offset_hours)
-    hi_day = local_date(ntz_literal(hi), new.utc_offset_hours)
+    # All other items are the same on both sides, so the current ones are enough to look through.
     wd = local_date("box_assigned_at", new.utc_offset_hours)
-    boundary = wd.between(lo_day, hi_day) | (
-        (F.col("delivery_completed_at") >= ntz_literal(lo)) & (F.col("delivery_completed_at") < ntz_literal(hi))
-    )
-    in_days = both.withColumn("work_date", wd).join(days, ["driver_id", "work_date"], "left_semi")
-    routes = (
-        touched.select("route_id")
-        .unionByName(in_days.select("route_id"))
-        .unionByName(both.where(boundary).select("route_id"))
-    )
+    in_days = current_items.withColumn("work_date", wd).join(days, ["driver_id", "work_date"], "left_semi")
+    routes = touched.select("route_id").unionByName(in_days.select("route_id"))
+    if old.cutoff != new.cutoff:
+        lo, hi = sorted([old.cutoff, new.cutoff])
+        boundary = wd.between(*(local_date(ntz_literal(t), new.utc_offset_hours) for t in (lo, hi))) | (
+            (F.col("delivery_completed_at") >= ntz_literal(lo)) & (F.col("delivery_completed_at") < ntz_literal(hi))
+        )
+        routes = routes.unionByName(current_items.where(boundary).select("route_id"))
     return routes.distinct()
 
 
-def extract_columns() -> tuple[str, ...]:
-    from dwell.sources.tables import ITEM_COLUMNS
-
-    return ITEM_COLUMNS
-
-
 def recompute_routes(current_items: DataFrame, routes: DataFrame, s: Settings) -> DataFrame:
     """Service gaps of the given routes only, from the current items."""
     candidates = extract.lag_input_rows(current_items, s)

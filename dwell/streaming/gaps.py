@@ -1,74 +1,41 @@
 """Service gaps maintained continuously from the change stream.
 
-Each micro-batch of changes is landed under its batch id, then the routes it can affect
-(see ``dwell.plans.incremental``) are recomputed from the item state after the batch.
-The batch writes two things under its id: the routes it touched and their recomputed
-rows. The gap table is the starting table with every touched route replaced by the rows
-of the latest batch that touched it -- a route whose stops were all deleted or
-disqualified simply has no rows there. Re-running a batch after a restart rewrites the
-same three folders, so replays are idempotent, and the stream checkpoint records which
-batches are done.
+Each micro-batch of changes is merged into a stored item table; then the routes it can affect (see
+``dwell.plans.incremental``) are recomputed from the items after the batch. The gap table is stored
+in buckets of routes, so only the buckets of those routes are written anew. A batch that stopped
+half way starts again from both tables as they were before it.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwell.operators import changes as ch
 from dwell.plans import extract, incremental
 from dwell.settings import Settings
-from dwell.sources.tables import DELIVERY_ITEM_CHANGES, ITEM_COLUMNS
+from dwell.streaming.items import ItemTable, run_batches
+from dwell.streaming.keyed_table import KeyedTable
 from dwell.workspace import checkpointed
 
-_GAPS = "item_id long, area string, route_id long, completed_at timestamp_ntz, weekday int, hour int, service_minutes long"
-
-
-def _state(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    return ch.current_item_state(snapshot, changes).select(*ITEM_COLUMNS)
-
-
-def read_gap_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current gap table: the base with each touched route from its latest batch."""
-    base = spark.read.schema(_GAPS).parquet(f"{root}/base")
-    try:
-        touched = spark.read.parquet(f"{root}/routes")
-        rows = spark.read.parquet(f"{root}/rows")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return base  # no batch has been written yet
-    last = touched.groupBy("route_id").agg(F.max("batch_id").alias("_last"))
-    fresh = rows.join(
-        last, rows["route_id"].eqNullSafe(last["route_id"]) & (rows["batch_id"] == last["_last"]), "left_semi"
-    ).drop("batch_id")
-    kept = base.join(last, base["route_id"].eqNullSafe(last["route_id"]), "left_anti")
-    return kept.unionByName(fresh.select(*kept.columns))
-
 
 def stream_service_gaps(
     spark: SparkSession, change_stream: DataFrame, snapshot: DataFrame, root: str, s: Settings
 ) -> DataFrame:
     """Run the stream over all available changes and return the maintained gap table."""
-    start = _state(snapshot, spark.createDataFrame([], DELIVERY_ITEM_CHANGES))
-    extract.service_time_extract(start, s).write.mode("ignore").parquet(f"{root}/base")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*ch.CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
-        logged = spark.read.parquet(f"{root}/changes")
-        before = _state(snapshot, logged.where(F.col("batch_id") < batch_id).drop("batch_id"))
-        after = _state(snapshot, logged.where(F.col("batch_id") <= batch_id).drop("batch_id")).transform(checkpointed)
-        mine = logged.where(F.col("batch_id") == batch_id).select("item_id")
-        routes = incremental.affected_routes(before, after, mine, s, s).transform(checkpointed)
-        routes.write.mode("overwrite").parquet(f"{root}/routes/batch_id={batch_id}")
-        incremental.recompute_routes(after, routes, s).write.mode("overwrite").parquet(f"{root}/rows/batch_id={batch_id}")
-
-    query = (
-        change_stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return read_gap_table(spark, root)
+    items = ItemTable(spark, f"{root}/items", snapshot)
+    start = extract.service_time_extract(items.items(before=0), s)
+    gaps = KeyedTable(spark, f"{root}/gaps", "route_id", start.schema)
+    if not gaps.exists():
+        gaps.replace(start, version=-1)
+
+    def apply(batch: DataFrame, version: int) -> None:
+        items.apply(batch, version)
+        before, after = items.items(before=version), items.items(before=version + 1)
+        routes = incremental.affected_routes(before, after, batch, s, s, unique=True).transform(checkpointed)
+        touched = gaps.buckets_of(routes)
+        stored = gaps.read(version, touched)
+        others = stored.join(routes, stored["route_id"].eqNullSafe(routes["route_id"]), "left_anti")
+        gaps.replace(others.unionByName(incremental.recompute_routes(after, routes, s)), version, touched)
+
+    run_batches(change_stream, apply, f"{root}/_checkpoint")
+    return gaps.read()

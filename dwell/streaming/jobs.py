@@ -1,4 +1,4 @@
-"""Streaming jobs: current item table, completions per 15 minutes, ingest lag, latest run."""
+"""Streaming jobs: completions per 15 minutes, ingest lag, latest run, and all jobs of the change feed."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dwell.functions import area_from_sector, elapsed_seconds, local_time
-from dwell.operators import changes as ch
+from dwell.settings import Settings
 from dwell.sources.history import latest_run_per_model
-from dwell.sources.tables import DELIVERY_ITEM_CHANGES, RUN_HISTORY
+from dwell.sources.tables import RUN_HISTORY
+from dwell.streaming.gaps import stream_service_gaps
+from dwell.streaming.items import ItemTable, stream_items
 from dwell.streaming.runner import committed, run_to_sink
 
 
@@ -17,25 +19,6 @@ def _paths(root: str) -> tuple[str, str]:
     return f"{root}/data", f"{root}/_checkpoint"
 
 
-# --- current item table -----------------------------------------------------------------
-
-
-def stream_item_changes(change_stream: DataFrame, root: str) -> None:
-    """Land the change feed (thirteen columns, as received) exactly once under ``root``."""
-    data, cp = _paths(root)
-    run_to_sink(change_stream.select(*ch.CHANGE_COLUMNS), data, cp)
-
-
-def current_items_from_stream(spark: SparkSession, snapshot: DataFrame, root: str) -> DataFrame:
-    """The current item table: the snapshot merged with every committed change.
-
-    The merge keeps each item's greatest (changed_at, change_id), so a change arriving
-    after a newer one, or a redelivered copy, never overrides the newer state.
-    """
-    data, _ = _paths(root)
-    return ch.current_item_state(snapshot, committed(spark, data, DELIVERY_ITEM_CHANGES))
-
-
 # --- completions per area and 15-minute local window ------------------------------------
 
 
@@ -141,6 +124,32 @@ def latest_run_from_stream(spark: SparkSession, root: str) -> DataFrame:
     return latest_run_per_model(committed(spark, data, RUN_HISTORY))
 
 
+# --- all jobs of the change feed --------------------------------------------------------
+
+
+def run_change_feed(spark: SparkSession, change_stream: DataFrame, snapshot: DataFrame, work: str, s: Settings) -> DataFrame:
+    """Run the item, gap and completion jobs over what has arrived, and report where they stand.
+
+    Tables and progress live under ``work``: called again, all jobs go on after the last change
+    they took in. One row: changes read by this call, items, gaps, completions and late_dropped.
+    """
+    seen = F.coalesce(F.sum("changes"), F.lit(0))
+    before = ItemTable(spark, f"{work}/items/items", snapshot).table.commits().agg(seen).first()[0]
+    items = stream_items(spark, change_stream, snapshot, f"{work}/items")
+    gaps = stream_service_gaps(spark, change_stream, snapshot, f"{work}/gaps", s)
+    stream_completions(change_stream, f"{work}/completions")
+    counts = completions_per_area_15min(spark, f"{work}/completions")
+    rows = F.count(F.lit(1))
+    status = items.table.commits().agg((seen - before).alias("changes_read"))
+    for part in (
+        items.items().agg(rows.alias("items")),
+        gaps.agg(rows.alias("gaps")),
+        counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("completions", "late_dropped")]),
+    ):
+        status = status.crossJoin(part)
+    return status
+
+
 # Reference SQL (DuckDB) of the final tables over the whole change feed.
 COMPLETIONS_PER_AREA_15MIN_SQL = """
 WITH c AS (

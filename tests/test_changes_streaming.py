@@ -15,6 +15,7 @@ from dwell.operators import changes as ch
 from dwell.sources import read_table
 from dwell.sources.tables import SCHEMAS
 from dwell.streaming import jobs as sj
+from dwell.streaming.items import ItemTable, stream_items
 from dwell.streaming.runner import run_to_sink
 
 
@@ -77,8 +78,9 @@ def test_upsert_stream_survives_restart(spark, root, duck):
     # First run sees two files, one per micro-batch; then the job stops.
     land(paths[0])
     land(paths[1])
+    snapshot = read_table(spark, root, "delivery_items")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(feed)
-    sj.stream_item_changes(stream, work)
+    stream_items(spark, stream, snapshot, work)
     # Restart from the same checkpoint after the rest arrives, plus a redelivered file.
     land(paths[2])
     land(paths[3])
@@ -86,9 +88,24 @@ def test_upsert_stream_survives_restart(spark, root, duck):
         if f.endswith(".parquet"):
             os.link(os.path.join(paths[1], f), os.path.join(feed, "redelivered-" + f))
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(feed)
-    sj.stream_item_changes(stream, work)
-    final = sj.current_items_from_stream(spark, read_table(spark, root, "delivery_items"), work)
-    assert_same_rows(final, duck, ch.CURRENT_ITEM_STATE_SQL)
+    final = stream_items(spark, stream, snapshot, work)
+    assert_same_rows(final.items(), duck, ch.CURRENT_ITEM_STATE_SQL)
+
+
+def test_a_batch_done_again_leaves_no_trace(spark, root, duck):
+    log, work = read_table(spark, root, "delivery_item_changes"), tempfile.mkdtemp(prefix="dwell-items-")
+    table = ItemTable(spark, work, read_table(spark, root, "delivery_items"))
+    early = F.col("ingested_at") < F.lit("2026-11-02").cast("timestamp_ntz")
+    table.apply(log.where(early), 0)
+    first = rows_of(table.items())
+    with open(f"{work}/commits/000000000002.json", "w") as cut_short:  # made up: a stop while committing
+        cut_short.write('{"version": 1, "chan')
+    assert rows_of(table.items()) == first
+    for _ in range(2):
+        table.apply(log.where(~early), 1)
+        assert_same_rows(table.items(), duck, ch.CURRENT_ITEM_STATE_SQL)
+    assert rows_of(table.items(before=1)) == first
+    assert table.table.commits().agg(F.sum("changes")).first()[0] == log.count()
 
 
 def test_stream_reports_match_reference(spark, root, duck):
@@ -121,4 +138,5 @@ def test_jobs_resume_in_their_work_folder(spark, root, duck):
     assert_same_rows(items, duck, ch.CURRENT_ITEM_STATE_SQL)
     assert_same_rows(completions, duck, sj.COMPLETIONS_PER_AREA_15MIN_SQL)
     assert_same_rows(lag, duck, sj.INGEST_LAG_MONITOR_SQL)
-    assert spark.read.parquet(f"{work}/items/data").count() == read_table(spark, root, "delivery_item_changes").count()
+    taken = spark.read.json(f"{work}/items/items/commits").agg(F.sum("changes")).first()[0]
+    assert taken == read_table(spark, root, "delivery_item_changes").count()

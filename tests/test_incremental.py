@@ -62,4 +62,4 @@ def test_gap_stream_over_batches_and_restart(spark, root):
     final = gaps.stream_service_gaps(spark, stream, snapshot, work, NEXT)
     current = ch.current_item_state(snapshot, log).select(*ITEM_COLUMNS)
     assert rows_of(final) == rows_of(extract.service_time_extract(current, NEXT))
-    assert spark.read.parquet(f"{work}/routes").select("batch_id").distinct().count() == 3
+    assert spark.read.json(f"{work}/gaps/commits").where("version >= 0").count() == 3
