@@ -50,7 +50,8 @@ def lag_input_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def previous_completion(spark: SparkSession, root: str) -> DataFrame:
     """Stop index, previous qualifying completion and gap minutes per qualifying row."""
-    return extract.previous_completion(extract.lag_input_rows(items(spark, root)))
+    stored = items(spark, root)
+    return extract.previous_completion(extract.lag_input_rows(stored), extract.hot_routes(stored))
 
 
 def local_calendar_fields(spark: SparkSession, root: str) -> DataFrame:

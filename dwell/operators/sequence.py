@@ -1,19 +1,20 @@
 """Ordered neighbours within a key, split so that one hot key cannot swamp one task.
 
-A SQL window ``PARTITION BY key ORDER BY t`` sends every row of a key to one task. When
-one key holds a large share of the rows (all NULL routes form a single key, for
-instance), that task holds them all. Here each key is first cut into sub-groups by a
-*bucket* that never decreases along the order (an hour of the ordering time, say):
+A SQL window ``PARTITION BY key ORDER BY t`` sends every row of a key to one task. That is right
+for ordinary keys, but when one key holds a large share of the rows (all NULL routes form a single
+key, for instance), its task holds them all. ``hot_keys`` measures which keys do. Their rows are cut
+into sub-groups by a *bucket* that never decreases along the order (an hour of the ordering time,
+say), while every other key stays whole:
 
 1. a window over (key, bucket) numbers rows and takes the previous value inside the
    bucket;
-2. a small per-(key, bucket) table holds the row count and the last value of each
-   bucket; a window over it, by key and bucket order, gives each bucket its starting
-   offset and the last value of the preceding non-empty bucket;
-3. joining the two on (key, bucket) fixes the first row of every bucket.
+2. a small table with a row per bucket of a hot key holds the row count and the last value; a
+   window over it, by key and bucket order, gives each bucket its starting offset and the last
+   value of the preceding non-empty bucket;
+3. joining it to the rows fixes the first row of every bucket.
 
-The result equals the single-window answer exactly. The fact rows are shuffled once, by
-(key, bucket); the join reuses that partitioning and only the small table moves again.
+The result equals the single-window answer exactly. The fact rows are shuffled once. Without a hot
+key the first step is a plain window, and there are no others.
 """
 
 from __future__ import annotations
@@ -23,12 +24,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwell.workspace import checkpointed, stored_side
+
 _B = "_seq_bucket"
 _N = "_seq_bucket_rows"
 _OFF = "_seq_bucket_offset"
 _PREV_LAST = "_seq_prev_last"
 _RN = "_seq_rn"
 _PREV = "_seq_prev"
+_HOT = "_seq_hot"
+
+# A window over so many rows is still a light task.
+MOST_ROWS = 1_000_000
 
 
 def _non_null(bucket: Column) -> Column:
@@ -47,6 +54,17 @@ def _key_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[st
     return df, cols
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], most_rows: int = MOST_ROWS) -> DataFrame | None:
+    """The keys with more than ``most_rows`` rows, measured now; None if there are none.
+
+    ``rows`` may be any table that holds at least the rows to be ordered later, so a plain scan of
+    the key columns will do. Few keys can be hot: at most one for every ``most_rows`` rows.
+    """
+    counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counted.where(F.col("_rows") > most_rows).select(*keys).transform(checkpointed)
+    return None if hot.isEmpty() else hot
+
+
 def ordered_neighbours(
     df: DataFrame,
     keys: Sequence[str],
@@ -55,40 +73,44 @@ def ordered_neighbours(
     bucket: Column,
     prev_name: str,
     index_name: str | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add the previous row's ``value`` and (optionally) the 1-based row index per key.
 
-    ``order`` lists the ordering columns (ascending, NULLs first). ``bucket`` must be a
-    non-decreasing function of that order, e.g. an hour number of the first column.
-    With no keys the whole table is one ordered sequence; the per-bucket table is then
-    the only thing that meets in one task, and its size is bounded by the number of
-    distinct buckets, not by the number of rows.
+    ``order`` lists the ordering columns (ascending, NULLs first). ``hot`` holds the keys whose
+    rows are split by ``bucket``, a non-decreasing function of that order, e.g. an hour number of
+    the first column; see ``hot_keys``.
     """
-    work, kcols = _key_columns(df.withColumn(_B, _non_null(bucket)), keys)
+    by_order = [F.col(c).asc_nulls_first() for c in order]
+    if hot is None:
+        whole = Window.partitionBy(*keys).orderBy(*by_order)
+        out = df.withColumn(prev_name, F.lag(value).over(whole))
+        return out.withColumn(index_name, F.row_number().over(whole).cast("long")) if index_name else out
+
+    work, kcols = _key_columns(df, keys)
+    marks, _ = _key_columns(hot.select(*keys), keys)
+    work = work.join(stored_side(marks.select(*kcols, F.lit(True).alias(_HOT))), kcols, "left")
+    work = work.withColumn(_B, F.when(F.col(_HOT), _non_null(bucket)).otherwise(0))
     part = kcols + [_B]
-    fine = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    fine = Window.partitionBy(*part).orderBy(*by_order)
     rows = work.withColumn(_PREV, F.lag(value).over(fine)).withColumn(_RN, F.row_number().over(fine))
 
-    # The bucket table is aggregated from the rows already shuffled by (key, bucket), so
-    # the fact rows are read and exchanged once; the aggregate needs no further shuffle.
     if value == order[0]:
         last = F.max(value)
     else:
         last = F.max_by(F.col(value), F.struct(*[F.col(c) for c in order]))
-    buckets = rows.groupBy(*part).agg(F.count(F.lit(1)).alias(_N), last.alias("_seq_last"))
+    buckets = rows.where(_HOT).groupBy(*part).agg(F.count(F.lit(1)).alias(_N), last.alias("_seq_last"))
     coarse = Window.partitionBy(*kcols).orderBy(F.col(_B).asc_nulls_first())
     buckets = buckets.select(
         *part,
-        F.coalesce(
-            F.sum(_N).over(coarse.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias(_OFF),
+        F.sum(_N).over(coarse.rowsBetween(Window.unboundedPreceding, -1)).alias(_OFF),
         F.lag("_seq_last").over(coarse).alias(_PREV_LAST),
     )
-    out = rows.join(buckets, on=part, how="inner")
+    out = rows.join(buckets, on=part, how="left")
     out = out.withColumn(prev_name, F.when(F.col(_RN) == 1, F.col(_PREV_LAST)).otherwise(F.col(_PREV)))
     if index_name:
-        out = out.withColumn(index_name, (F.col(_OFF) + F.col(_RN)).cast("long"))
-    return out.drop(*part, _RN, _PREV, _OFF, _PREV_LAST)
+        out = out.withColumn(index_name, (F.coalesce(F.col(_OFF), F.lit(0)) + F.col(_RN)).cast("long"))
+    return out.drop(*part, _HOT, _RN, _PREV, _OFF, _PREV_LAST)
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, bucket: Column, name: str) -> DataFrame:

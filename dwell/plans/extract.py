@@ -28,7 +28,7 @@ from dwell.functions import (
     local_hour,
     local_weekday,
 )
-from dwell.operators.sequence import ordered_neighbours
+from dwell.operators.sequence import hot_keys, ordered_neighbours
 from dwell.settings import DEFAULT, Settings
 
 
@@ -82,7 +82,12 @@ def hour_bucket(ts: str = "delivery_completed_at"):
     return epoch_hours(ts)
 
 
-def previous_completion_rows(candidates: DataFrame, with_index: bool = True) -> DataFrame:
+def hot_routes(items: DataFrame) -> DataFrame | None:
+    """Routes with too many items for one task, usually none or only the NULL route."""
+    return hot_keys(items, ["route_id"])
+
+
+def previous_completion_rows(candidates: DataFrame, hot: DataFrame | None, with_index: bool = True) -> DataFrame:
     """Attach the previous completion on the route (and the 1-based stop index)."""
     return ordered_neighbours(
         candidates,
@@ -92,12 +97,13 @@ def previous_completion_rows(candidates: DataFrame, with_index: bool = True) ->
         bucket=hour_bucket(),
         prev_name="prev_completed_at",
         index_name="stop_index" if with_index else None,
+        hot=hot,
     )
 
 
-def previous_completion(candidates: DataFrame) -> DataFrame:
+def previous_completion(candidates: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """One row per candidate with its stop index, previous completion and gap minutes."""
-    return previous_completion_rows(candidates).select(
+    return previous_completion_rows(candidates, hot).select(
         "item_id",
         "route_id",
         "delivery_completed_at",
@@ -121,16 +127,16 @@ def service_time_extract(items: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 
 def service_gaps(items: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """The extract with the driver of each stop kept alongside."""
-    return _gaps(lag_input_rows(items, s), s)
+    return _gaps(lag_input_rows(items, s), hot_routes(items), s)
 
 
-def gaps_from_candidates(candidates: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+def gaps_from_candidates(candidates: DataFrame, hot: DataFrame | None = None, s: Settings = DEFAULT) -> DataFrame:
     """The extract computed from a given set of candidate rows (whole routes)."""
-    return _gaps(candidates, s).select(*EXTRACT_COLUMNS)
+    return _gaps(candidates, hot, s).select(*EXTRACT_COLUMNS)
 
 
-def _gaps(candidates: DataFrame, s: Settings) -> DataFrame:
-    timed = previous_completion_rows(candidates, with_index=False)
+def _gaps(candidates: DataFrame, hot: DataFrame | None, s: Settings) -> DataFrame:
+    timed = previous_completion_rows(candidates, hot, with_index=False)
     hour = local_hour("delivery_completed_at", s.utc_offset_hours)
     return timed.where(F.col("prev_completed_at").isNotNull() & hour.isin(list(s.allowed_hours))).select(
         "driver_id",

@@ -63,7 +63,7 @@ def recompute_routes(current_items: DataFrame, routes: DataFrame, s: Settings) -
     """Service gaps of the given routes only, from the current items."""
     candidates = extract.lag_input_rows(current_items, s)
     mine = candidates.join(routes, candidates["route_id"].eqNullSafe(routes["route_id"]), "left_semi")
-    return extract.gaps_from_candidates(mine, s)
+    return extract.gaps_from_candidates(mine, extract.hot_routes(current_items), s)
 
 
 def refresh_gaps(

@@ -30,7 +30,7 @@ from dwell.learn import boosting
 from dwell.operators.encoding import attach_means, mean_lookups
 from dwell.plans import clean, extract, split, train
 from dwell.settings import CATEGORICAL_FEATURES, DEFAULT, FEATURE_COLUMNS, TARGET_COLUMN, Settings
-from dwell.sources.history import append_history, latest_run_per_model, read_history
+from dwell.sources.history import commit_run, latest_run_per_model, read_history
 from dwell.sources.tables import METRIC_NAMES, RUN_HISTORY
 from dwell.workspace import checkpointed, write_text
 
@@ -312,10 +312,17 @@ def write_run_files(spark: SparkSession, prepared: PublishedRun, time_blocks: Da
 
 
 def record_run(spark: SparkSession, prepared: PublishedRun, history: str) -> None:
-    """Append the run's history row: the commit. Refuses a version recorded meanwhile."""
-    if version_recorded(read_history(spark, history), prepared.paths.model, prepared.paths.version):
-        raise VersionExistsError(f"{prepared.paths.model} version {prepared.paths.version} is already recorded")
-    append_history(prepared.record, history)
+    """Append the run's history row: the commit. Refuses a version recorded meanwhile.
+
+    Of two runs of one version that arrive here together, only one is recorded.
+    """
+    model, version = prepared.paths.model, prepared.paths.version
+    if version_recorded(read_history(spark, history), model, version):
+        raise VersionExistsError(f"{model} version {version} is already recorded")
+    try:
+        commit_run(prepared.record, history, f"{model}-{version}")
+    except FileExistsError as error:
+        raise VersionExistsError(f"{model} version {version} is already recorded") from error
 
 
 def daily_train_and_publish(

@@ -15,8 +15,10 @@ from dwell.operators import changes as ch
 from dwell.operators.sequence import running_sum
 from dwell.plans import compare, extract, forecast, publish
 from dwell.settings import DEFAULT
+from dwell.sources import read_table
+from dwell.sources.history import read_history
 from dwell.sources.tables import ITEM_COLUMNS
-from dwell.workspace import new_folder
+from dwell.workspace import checkpointed, new_folder
 
 QUICK = dataclasses.replace(DEFAULT, max_rounds=4, rounds_per_check=4)
 NOON = dt.datetime(2026, 11, 1, 12)
@@ -86,3 +88,18 @@ def test_live_accuracy_uses_the_published_model(spark):
     )
     assert sum(r.rows for r in rows) == gaps.count() > 0
     assert all(r.model_mae <= r.model_rmse and abs(r.bias) <= r.model_mae and r.under_10 <= r.under_30 for r in rows)
+
+
+def test_two_runs_of_one_version_cannot_both_be_recorded(spark, monkeypatch):
+    row = read_table(spark, data_dir("sf0.001"), "run_history").limit(1).transform(checkpointed)
+    path = new_folder(spark, "history-test")
+    paths = publish.RunPaths("storage", "svc/time", "20261101T120000")
+    run = publish.PublishedRun(paths, "", None, None, row, None)
+    # Both runs looked before either was recorded.
+    monkeypatch.setattr(publish, "version_recorded", lambda *_: False)
+    publish.record_run(spark, run, path)
+    with pytest.raises(publish.VersionExistsError):
+        publish.record_run(spark, run, path)
+    assert rows_of(read_history(spark, path).select("model_name", "recorded_at")) == rows_of(row.select("model_name", "recorded_at"))
+    publish.record_run(spark, dataclasses.replace(run, paths=dataclasses.replace(paths, version="20261102T120000")), path)
+    assert read_history(spark, path).count() == 2

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from dwell import jobs
 
@@ -21,6 +22,8 @@ def test_extraction_plan(spark, root):
     assert "GreaterThanOrEqual(delivery_completed_at,2026-08-03T03:00)" in plan
     assert "SinglePartition" not in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+    # Without a hot route, stops are ordered in one window and only the driver-days are joined.
+    assert len(re.findall(r"^.* Window \(", plan, re.M)) == 1 and len(re.findall(r"^.* \w+Join LeftSemi \(", plan, re.M)) == len(re.findall(r"^.* \w+Join \w+ \(", plan, re.M))
 
 
 def test_reports_prune_columns(spark, root):

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dwell.functions import epoch_hours, epoch_minutes
-from dwell.operators.sequence import global_position, ordered_neighbours
+from dwell.operators.sequence import global_position, hot_keys, ordered_neighbours
 from dwell.plans import extract
 from dwell.sources import read_table
 
@@ -28,10 +28,11 @@ row = st.tuples(
 @given(st.lists(row, min_size=1, max_size=40), st.integers(1, 5))
 def test_neighbours_equal_plain_window(spark, rows, parts):
     df = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(rows)], "id long, k long, t timestamp_ntz").repartition(parts)
-    got = ordered_neighbours(df, ["k"], ["t", "id"], "t", epoch_hours("t"), "prev", "idx")
     w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), "id")
     want = df.select("id", F.lag("t").over(w).alias("prev"), F.row_number().over(w).cast("long").alias("idx"))
-    assert rows_of(got.select("id", "prev", "idx")) == rows_of(want)
+    for hot in (None, hot_keys(df, ["k"], most_rows=6)):
+        got = ordered_neighbours(df, ["k"], ["t", "id"], "t", epoch_hours("t"), "prev", "idx", hot)
+        assert rows_of(got.select("id", "prev", "idx")) == rows_of(want)
     pos = global_position(df, ["t", "id"], epoch_minutes("t"))
     want_pos = df.select("id", (F.row_number().over(Window.orderBy(F.col("t").asc_nulls_first(), "id")) - 1).cast("long").alias("position"))
     assert rows_of(pos.select("id", "position")) == rows_of(want_pos)

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dwell.functions import epoch_hours, epoch_minutes
-from dwell.operators.sequence import dense_rank_global, global_position, ordered_neighbours
+from dwell.operators.sequence import dense_rank_global, global_position, hot_keys, ordered_neighbours
 
 
 def _rows(n, seed):
@@ -24,7 +24,9 @@ def _rows(n, seed):
 
 def test_ordered_neighbours_match_single_window(spark):
     df = spark.createDataFrame(_rows(600, 1), "id long, k long, t string").withColumn("t", F.col("t").cast("timestamp_ntz"))
-    got = ordered_neighbours(df, ["k"], ["t", "id"], "t", epoch_hours("t"), "prev", "idx")
+    hot = hot_keys(df, ["k"], most_rows=150)
+    assert [r.k for r in hot.collect()] == [None] and hot_keys(df, ["k"]) is None
+    got = ordered_neighbours(df, ["k"], ["t", "id"], "t", epoch_hours("t"), "prev", "idx", hot)
     w = Window.partitionBy("k").orderBy("t", "id")
     want = df.select("id", F.lag("t").over(w).alias("prev"), F.row_number().over(w).cast("long").alias("idx"))
     a = sorted(tuple(r) for r in got.select("id", "prev", "idx").collect())
