@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dwell.plans import extract, incremental
 from dwell.settings import Settings
+from dwell.sources.tables import DELIVERY_ITEM_CHANGES
 from dwell.streaming.items import ItemTable, run_batches
 from dwell.streaming.keyed_table import KeyedTable
 from dwell.workspace import checkpointed
@@ -23,6 +24,8 @@ def stream_service_gaps(
 ) -> DataFrame:
     """Run the stream over all available changes and return the maintained gap table."""
     items = ItemTable(spark, f"{root}/items", snapshot)
+    if not items.table.exists():
+        items.apply(spark.createDataFrame([], DELIVERY_ITEM_CHANGES), -1)  # stored once, read by several steps
     start = extract.service_time_extract(items.items(before=0), s)
     gaps = KeyedTable(spark, f"{root}/gaps", "route_id", start.schema)
     if not gaps.exists():

@@ -11,29 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwell.operators import changes as ch
 from dwell.sources.tables import DELIVERY_ITEM_CHANGES, DELIVERY_ITEMS
-from dwell.streaming.keyed_table import KeyedTable
+from dwell.streaming.keyed_table import BUCKETS, KeyedTable
 
 
 class ItemTable:
-    """Items under ``root``, started from a snapshot the first time."""
+    """Items under ``root``; the first batch merges with the snapshot, later ones with the table."""
 
-    def __init__(self, spark: SparkSession, root: str, snapshot: DataFrame) -> None:
-        none = [spark.createDataFrame([], schema) for schema in (DELIVERY_ITEMS, DELIVERY_ITEM_CHANGES)]
-        self._no_items = none[0]
-        self.table = KeyedTable(spark, root, "item_id", ch.item_entries(*none).schema)
-        if not self.table.exists():
-            self.table.replace(ch.latest_entries(ch.item_entries(snapshot, none[1])), version=-1)
+    def __init__(self, spark: SparkSession, root: str, snapshot: DataFrame, buckets: int = BUCKETS) -> None:
+        self._no_items, no_changes = (spark.createDataFrame([], schema) for schema in (DELIVERY_ITEMS, DELIVERY_ITEM_CHANGES))
+        self._start = ch.item_entries(snapshot, no_changes)
+        self.table = KeyedTable(spark, root, "item_id", self._start.schema, buckets)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Merge a batch of changes; doing so again changes nothing."""
-        touched = self.table.buckets_of(batch)
-        new = ch.item_entries(self._no_items, batch)
-        merged = ch.latest_entries(self.table.read(version, touched).unionByName(new))
+        touched = self.table.buckets_of(batch) if self.table.exists(version) else None
+        stored = self._start if touched is None else self.table.read(version, touched)
+        merged = ch.latest_entries(stored.unionByName(ch.item_entries(self._no_items, batch)))
         self.table.replace(merged, version, touched, changes=batch.count())
 
     def items(self, before: int | None = None) -> DataFrame:
         """Nine item columns and last_change_id of every item, now or before a version."""
-        return ch.surviving_items(self.table.read(before))
+        known = self.table.exists(before)
+        return ch.surviving_items(self.table.read(before) if known else ch.latest_entries(self._start))
 
 
 def run_batches(change_stream: DataFrame, apply, checkpoint: str) -> None:

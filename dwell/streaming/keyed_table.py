@@ -19,15 +19,22 @@ from pyspark.sql import types as T
 
 from dwell.workspace import write_text
 
-BUCKETS = 64
-_COMMIT = "version long, changes long, folders map<string,string>"
+BUCKETS = 16  # of a new table; name more for a large one, so that a batch rewrites less of it
+_COMMIT = "version long, changes long, buckets int, folders map<string,string>"
 
 
 class KeyedTable:
-    """The table under ``root``, bucketed by a hash of ``key`` (NULL is a key too)."""
+    """The table under ``root``, bucketed by a hash of ``key`` (NULL is a key too), for one writer.
+
+    ``read`` can go back one version.
+    """
 
     def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType, buckets: int = BUCKETS) -> None:
-        self.spark, self.root, self.key, self.schema, self.buckets = spark, root, key, schema, buckets
+        self.spark, self.root, self.key, self.schema = spark, root, key, schema
+        # Only the last batch can be done again, so the last two lists of buckets are enough.
+        last = self.commits().orderBy(F.desc("version")).limit(2).collect()
+        self._listed = {r["version"]: {int(b): f for b, f in r["folders"].items()} for r in last}
+        self.buckets = last[0]["buckets"] if last else buckets
 
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
@@ -46,17 +53,16 @@ class KeyedTable:
             return self.spark.createDataFrame([], _COMMIT)
         return found.where(F.col("version").isNotNull())  # not a file that was cut short
 
-    def _folders(self, before: int | None) -> dict[int, str] | None:
-        known = self.commits() if before is None else self.commits().where(F.col("version") < before)
-        last = known.agg(F.max_by("folders", "version")).first()[0]
-        return None if last is None else {int(bucket): folder for bucket, folder in last.items()}
+    def _folders(self, before: int | None = None) -> dict[int, str]:
+        known = [version for version in self._listed if before is None or version < before]
+        return self._listed[max(known)] if known else {}
 
-    def exists(self) -> bool:
-        return self._folders(None) is not None
+    def exists(self, before: int | None = None) -> bool:
+        return any(before is None or version < before for version in self._listed)
 
     def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
         """The table now, or as it was before a version; all of it or only some buckets."""
-        folders = self._folders(before) or {}
+        folders = self._folders(before)
         paths = [f"{self.root}/{f}/bucket={b}" for b, f in sorted(folders.items()) if buckets is None or b in buckets]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
@@ -68,8 +74,11 @@ class KeyedTable:
         folder = f"data/{uuid.uuid4().hex}"
         spread = rows.select(*self.schema.names).withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
         spread.write.partitionBy("bucket").parquet(f"{self.root}/{folder}")
-        written = self.spark.read.schema(T.StructType(self.schema.fields + [T.StructField("bucket", T.IntegerType())]))
-        filled = {r[0]: folder for r in written.parquet(f"{self.root}/{folder}").select("bucket").distinct().collect()}
-        kept = {} if buckets is None else {b: f for b, f in (self._folders(version) or {}).items() if b not in buckets}
-        commit = {"version": version, "changes": changes, "folders": {str(b): f for b, f in (kept | filled).items()}}
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}/bucket=*")
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        filled = {int(status.getPath().getName().split("=")[1]): folder for status in found}
+        kept = {} if buckets is None else {b: f for b, f in self._folders(version).items() if b not in buckets}
+        commit = {"version": version, "changes": changes, "buckets": self.buckets, "folders": {str(b): f for b, f in (kept | filled).items()}}
         write_text(self.spark, f"{self.root}/commits/{version + 1:012d}.json", json.dumps(commit))
+        before = [v for v in self._listed if v < version]
+        self._listed = {v: self._listed[v] for v in before if v == max(before)} | {version: kept | filled}
