@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 
+from dwell.llm import decontamination
 from dwell.llm.decontamination import benchmark_overlap, without_benchmark_passages
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -53,3 +54,39 @@ def test_longest_match_and_empty_tables(spark):
     assert (row.longest_match, row.n_hit, row["items"]) == (17, 17, ["3"])
     assert benchmark_overlap(docs, bench.limit(0)).first().n_hit == 0
     assert benchmark_overlap(docs.limit(0), bench).count() == 0
+
+
+def longest_by_search(text, items):
+    """Longest verbatim passages of ten words and more, or of a whole shorter item."""
+    w, found = words(text), set()
+    for _, item in items:
+        v = words(item)
+        for p in range(len(w)):
+            for q in range(len(v)):
+                n = 0
+                while p + n < len(w) and q + n < len(v) and w[p + n] == v[q + n]:
+                    n += 1
+                if n >= min(10, len(v)):
+                    found.add((p, n))
+    return sorted((p, n) for p, n in found if not any((a, b) != (p, n) and a <= p and p + n <= a + b for a, b in found))
+
+
+def test_longest_matches_and_their_places_equal_a_search(spark, monkeypatch):
+    rng = random.Random(17)
+    # Invented sentences; items share their beginnings, so that a window stands in several of them.
+    text = lambda n: " ".join(rng.choice(["one", "Two", "three", "four"]) for _ in range(n))
+    opening = text(14)
+    items = [(i, f"{text(i)} {opening} {text(20)}") for i in range(12)] + [(50, text(6)), (51, opening), (52, "")]
+    docs = [(i, f"{text(8)} {' '.join(rng.choice(items)[1].split()[rng.randrange(9):])} {text(5)}") for i in range(40)] + [(90, None)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    for size in (decontamination.ITEM_BYTES, 700):  # in one block and in several
+        monkeypatch.setattr(decontamination, "ITEM_BYTES", size)
+        for row in benchmark_overlap(frame, bench).collect():
+            own = words(dict(docs)[row.doc_id])
+            want = longest_by_search(dict(docs)[row.doc_id], items)
+            assert [(m.first_word, m.n_words) for m in row.matches] == want
+            assert row.longest_match == max((n for _, n in want), default=0)
+            for m in row.matches:
+                there = words(dict(items)[int(m.item_id)])
+                assert there[m.item_word : m.item_word + m.n_words] == own[m.first_word : m.first_word + m.n_words]
