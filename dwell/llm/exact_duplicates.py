@@ -109,16 +109,16 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each set of equal texts, all columns unchanged."""
+    """``docs`` with one row of each set of equal texts; columns are unchanged, whatever their names."""
     found = stored(exact_duplicates(docs).where("group_size > 1").select("doc_id", "text_sha256", "kept"), "copies")
     # An id may stand for several texts, so a row is known by its id and text together.
-    by_text = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_copy")).agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows"))
-    by_text = by_text.where("NOT _kept OR _rows > 1")
+    by_text = found.groupBy(F.col("doc_id").alias("id"), F.col("text_sha256").alias("copy")).agg(F.max("kept").alias("stays"), F.count("*").alias("n"))
+    by_text = by_text.where("NOT stays OR n > 1")
     folded = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    marked = docs.withColumn("_digest", F.sha2(folded.cast("binary"), 256)).join(
-        small_or_shuffled(by_text, by_text.count() * 120), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_copy")), "left"
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.sha2(folded.cast("binary"), 256).alias("digest"))
+    marked = rows.join(
+        small_or_shuffled(by_text, by_text.count() * 120), F.col("own_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("copy")), "left"
     )
-    once = marked.where(F.col("_rows").isNull())
     # Rows with the same id and text are told apart by nothing else, so any one stays.
-    repeated = marked.where("_kept").dropDuplicates(["doc_id", "_digest"])
-    return once.select(*docs.columns).unionByName(repeated.select(*docs.columns))
+    repeated = marked.where("stays").dropDuplicates(["own_id", "digest"])
+    return marked.where("n IS NULL").select("row.*").unionByName(repeated.select("row.*"))

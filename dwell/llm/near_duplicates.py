@@ -76,11 +76,12 @@ def _signatures(bands: int):
                 yield pa.record_batch(
                     [
                         batch["doc_id"].slice(a, b - a),
+                        batch["text_key"].slice(a, b - a),
                         pa.array(digests, pa.string()),
                         pa.array(sizes, pa.int64()),
                         pa.array(signatures, pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "digest", "n_grams", "bands"],
+                    names=["doc_id", "text_key", "digest", "n_grams", "bands"],
                 )
 
     return sign
@@ -179,22 +180,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, group_id (smallest doc_id of the group), n_links (other classes of equal
     n-gram sets with a similarity of at least 0.8), n_equal (documents of its class, itself
-    included), n_grams and representative (whether it is the document of the group to keep).
+    included), n_grams, representative (whether it is the document of the group to keep) and
+    text_key, a hash of the text that tells apart the texts of one id.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    signed = texts.mapInArrow(_signatures(bands_for()), "doc_id long, digest string, n_grams long, bands array<long>")
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"), F.xxhash64(text_bytes()).alias("text_key"))
+    signed = texts.mapInArrow(_signatures(bands_for()), "doc_id long, text_key long, digest string, n_grams long, bands array<long>")
     signed = stored(signed.select("*", F.monotonically_increasing_id().alias("row")), "signatures")
     total = signed.count()
     classes = signed.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min(F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("order"), "row", "doc_id", "bands")).alias("least"), F.count("*").alias("n_equal")
+        F.min(F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("order"), "row", "doc_id", "text_key", "bands")).alias("least"), F.count("*").alias("n_equal")
     )
-    classes = stored(classes.select("digest", F.col("least.row").alias("member"), "least.doc_id", "least.bands", "n_equal"), "classes")
+    classes = stored(classes.select("digest", F.col("least.row").alias("member"), "least.doc_id", "least.text_key", "least.bands", "n_equal"), "classes")
     families = _families(classes).withColumnRenamed("node", "member").withColumnRenamed("root", "family")
     families = families.unionByName(families.select(F.col("family").alias("member"), "family").distinct())
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / MEMBERS_PER_BLOCK).cast("int").alias("n_blocks"))
-    wanted = stored(families.join(sizes, "family").join(classes, "member").select("member", "family", "n_blocks", "bands", F.col("doc_id").alias("_id"), "digest"), "families")
-    size = wanted.count() * (60 + 8 * bands_for())
-    grams = texts.join(small_or_shuffled(wanted, size), F.col("doc_id").eqNullSafe(F.col("_id"))).select("text", "member", "family", "n_blocks", "bands", "digest")
+    wanted = stored(families.join(sizes, "family").join(classes, "member").select("member", "family", "n_blocks", "bands", F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "digest"), "families")
+    size = wanted.count() * (70 + 8 * bands_for())
+    grams = texts.join(small_or_shuffled(wanted, size), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))).select("text", "member", "family", "n_blocks", "bands", "digest")
     grams = grams.mapInArrow(_grams, "member long, family long, n_blocks int, bands array<long>, grams binary")
     block = F.pmod(F.xxhash64("member"), F.col("n_blocks")).cast("int")
     pairs = (
@@ -221,14 +223,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     alone = signed.where("digest IS NULL").drop("bands").select(
         "*", F.lit(1).cast("long").alias("n_equal"), F.lit(0).cast("long").alias("n_links"), F.col("doc_id").alias("group_id"), F.col("row").alias("keep_row")
     )
-    return found.unionByName(alone).select("doc_id", "group_id", "n_links", "n_equal", "n_grams", (F.col("row") == F.col("keep_row")).alias("representative"))
+    return found.unionByName(alone).select("doc_id", "group_id", "n_links", "n_equal", "n_grams", (F.col("row") == F.col("keep_row")).alias("representative"), "text_key")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group; columns are unchanged.
+    """``docs`` with one document of each group; columns are unchanged, whatever their names.
 
-    Rows that share an id stay or go together: they stay if one of them represents its group.
+    Rows are judged by their id and text together, so texts that share an id, or have none, go or
+    stay by themselves. Of a representative that stands there several times, one row stays.
     """
-    gone = near_duplicate_groups(docs).groupBy("doc_id").agg(F.max("representative").alias("stays")).where("NOT stays")
-    gone = stored(gone.select(F.col("doc_id").alias("_id")), "near-copies")
-    return docs.join(small_or_shuffled(gone, gone.count() * 16), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    judged = near_duplicate_groups(docs).groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+    judged = judged.agg(F.count("*").alias("n"), F.count_if("representative").alias("n_kept")).where("n_kept < n")
+    judged = stored(judged, "near-copies")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64(text_bytes()).alias("own_key"))
+    marked = rows.join(
+        small_or_shuffled(judged, judged.count() * 32), F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("key")), "left"
+    )
+    repeated = marked.where("n_kept > 0").dropDuplicates(["own_id", "own_key"])
+    return marked.where("n IS NULL").select("row.*").unionByName(repeated.select("row.*"))

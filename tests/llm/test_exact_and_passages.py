@@ -41,9 +41,10 @@ def test_exact_duplicates_match_grouping_in_memory(spark):
 
 
 def test_documents_keep_one_row_per_text(spark):
-    docs = documents(spark, ROWS).selectExpr("*", "1 AS keep_id", "2 AS _rows2")
+    docs = documents(spark, ROWS).selectExpr("*", "1 AS keep_id", "2 AS _rows", "3 AS _id", "4 AS _digest", "5 AS n", "6 AS stays", "7 AS row")
     left = without_exact_duplicates(docs)
     assert left.columns == docs.columns
+    assert {tuple(r)[-7:] for r in left.collect()} == {(1, 2, 3, 4, 5, 6, 7)}
     assert sorted((r.doc_id or 0, len(r.text or "")) for r in left.collect()) == [(3, 0), (4, 1), (6, 1), (7, 300_000), (9, 9), (2099, 8)]
 
 

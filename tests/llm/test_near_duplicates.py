@@ -76,6 +76,17 @@ def test_odd_rows(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_by_themselves(spark):
+    # Invented texts: near copies and other texts under one id and without an id.
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (None, text + " end"), (None, "only here without an id"), (3, text + " stop"), (3, text + " stop"), (3, "another text here"), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS _id", "2 AS id", "3 AS n", "4 AS row")
+    left = without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    want = [(3, text + " stop"), (3, "another text here"), (None, "only here without an id"), (None, None), (None, None)]
+    assert sorted(repr(tuple(r)[:2]) for r in left.collect()) == sorted(map(repr, want))
+
+
 def test_components_of_paths_and_cycles(spark):
     path = [(i, i + 1) for i in range(40)] + [(60, 50), (50, 55), (55, 60), (70, 70)]
     got = {r.node: r.root for r in components(spark.createDataFrame(path, "a long, b long")).collect()}
