@@ -21,7 +21,7 @@ from dwell.functions import (
     ntz_literal,
     week_start,
 )
-from dwell.operators.sequence import dense_rank_global
+from dwell.operators.sequence import dealt_by, dense_rank_global
 from dwell.settings import DEFAULT, ROUTE_TYPES, STATUSES, Settings
 from dwell.workspace import checkpointed
 
@@ -141,7 +141,10 @@ def weekly_service_drift(valid: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 
 
 def item_quality_checks(items: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Rows failing each data-quality check and their share of all rows; one pass."""
+    """Rows failing each data-quality check and their share of all rows.
+
+    One pass counts all checks but the repeated rows; only item ids are dealt out to find those.
+    """
     a, c, f = F.col("box_assigned_at"), F.col("delivery_completed_at"), F.col("delivery_failed_at")
     sector, status, rtype = F.col("sector_code"), F.col("status"), F.col("route_type")
     day = F.make_dt_interval(F.lit(1))
@@ -157,10 +160,11 @@ def item_quality_checks(items: DataFrame, s: Settings = DEFAULT) -> DataFrame:
         ("complete_without_time", (status == s.completed_status) & c.isNull()),
         ("completed_and_failed", c.isNotNull() & f.isNotNull()),
     ]
-    aggs = [_cnt().alias("_n"), F.count_distinct("item_id").alias("_ids")] + [
+    aggs = [_cnt().alias("_n")] + [
         F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_c{i}") for i, (_, cond) in enumerate(checks)
     ]
-    counts = items.agg(*aggs)
+    ids = dealt_by(items.select("item_id"), "item_id").agg(F.count_distinct("item_id").alias("_ids"))
+    counts = items.agg(*aggs).crossJoin(ids)
     names = [n for n, _ in checks]
     entries = [F.struct(F.lit(n).alias("check"), F.col(f"_c{i}").alias("rows")) for i, n in enumerate(names[:8])]
     entries.append(F.struct(F.lit("repeated_row").alias("check"), (F.col("_n") - F.col("_ids")).alias("rows")))

@@ -8,7 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dwell.functions import epoch_hours, epoch_minutes
+from dwell.operators import sequence
 from dwell.operators.sequence import dense_rank_global, global_position, hot_keys, ordered_neighbours
+from dwell.plans import reports
+from dwell.sources.tables import DELIVERY_ITEMS
 
 
 def _rows(n, seed):
@@ -45,3 +48,16 @@ def test_dense_rank_global(spark):
     df = spark.createDataFrame([(1, 2.5), (2, 1.0), (3, 2.5), (4, 7.25), (5, 1.0)], "id long, v double")
     got = {r.id: r.rank for r in dense_rank_global(df, "v", F.floor("v")).collect()}
     assert got == {1: 2, 2: 1, 3: 2, 4: 3, 5: 1}
+
+
+def _items(spark, n):
+    ids = spark.range(n)
+    return ids.select(*[(F.col("id") if f.name == "item_id" else F.lit(None)).cast(f.dataType).alias(f.name) for f in DELIVERY_ITEMS.fields])
+
+
+def test_repeated_items_are_counted_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "ROWS_PER_TASK", 100)
+    items = _items(spark, 2000)
+    checks = reports.item_quality_checks(items.unionByName(items.where("item_id < 7")))
+    assert {r.check: r.rows for r in checks.collect()}["repeated_row"] == 7
+    assert "REPARTITION_BY_NUM" in checks._jdf.queryExecution().toString()
