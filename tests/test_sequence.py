@@ -8,10 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dwell.functions import epoch_hours, epoch_minutes
-from dwell.operators import sequence
+from dwell.operators import changes, sequence
 from dwell.operators.sequence import dense_rank_global, global_position, hot_keys, ordered_neighbours
 from dwell.plans import reports
-from dwell.sources.tables import DELIVERY_ITEMS
+from dwell.sources.tables import DELIVERY_ITEM_CHANGES, DELIVERY_ITEMS
 
 
 def _rows(n, seed):
@@ -55,6 +55,13 @@ def _items(spark, n):
     return ids.select(*[(F.col("id") if f.name == "item_id" else F.lit(None)).cast(f.dataType).alias(f.name) for f in DELIVERY_ITEMS.fields])
 
 
+def test_versions_of_many_items_are_numbered_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "ROWS_PER_TASK", 100)
+    history = changes.item_version_history(_items(spark, 2000), spark.createDataFrame([], DELIVERY_ITEM_CHANGES))
+    counts = [r["count"] for r in history.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == 2000 and max(counts) < 200
+
+
 def test_repeated_items_are_counted_in_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(sequence, "ROWS_PER_TASK", 100)
     items = _items(spark, 2000)
