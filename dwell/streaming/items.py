@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwell.operators import changes as ch
 from dwell.sources.tables import DELIVERY_ITEM_CHANGES, DELIVERY_ITEMS
-from dwell.streaming.keyed_table import BUCKETS, KeyedTable
+from dwell.streaming.keyed_table import BUCKETS, PART, KeyedTable
 
 
 class ItemTable:
@@ -26,8 +26,12 @@ class ItemTable:
         """Merge a batch of changes; doing so again changes nothing."""
         touched = self.table.buckets_of(batch) if self.table.exists(version) else None
         stored = self._start if touched is None else self.table.read(version, touched)
-        merged = ch.latest_entries(stored.unionByName(ch.item_entries(self._no_items, batch)))
-        self.table.replace(merged, version, touched, changes=batch.count())
+        self.table.replace(self.merged(stored, batch), version, touched, changes=batch.count())
+
+    def merged(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """The last entry of every item; rows are shuffled once for merging and writing."""
+        entries = stored.unionByName(ch.item_entries(self._no_items, batch))
+        return ch.latest_entries(self.table.in_parts(entries), PART)
 
     def items(self, before: int | None = None) -> DataFrame:
         """Nine item columns and last_change_id of every item, now or before a version."""

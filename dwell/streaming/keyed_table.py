@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dwell.operators.sequence import MOST_PARTITIONS, ROWS_PER_TASK
 from dwell.workspace import write_text
 
 BUCKETS = 16  # of a new table; name more for a large one, so that a batch rewrites less of it
+PART = "_part"
 _COMMIT = "version long, changes long, buckets int, folders map<string,string>"
 
 
@@ -39,6 +41,15 @@ class KeyedTable:
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
+    def in_parts(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their part of a bucket, and all rows of a part in one task.
+
+        Grouped by part and key, they can be merged and then written without moving again.
+        """
+        wanted = -(-(rows.count() // ROWS_PER_TASK + 1) // self.buckets)
+        parts = self.buckets * max(1, min(wanted, MOST_PARTITIONS // self.buckets))
+        return rows.withColumn(PART, F.pmod(F.xxhash64(self.key), F.lit(parts)).cast("int")).repartitionById(parts, PART)
+
     def buckets_of(self, keys: DataFrame) -> list[int]:
         """Which buckets hold the given keys; at most ``buckets`` numbers."""
         return [r[0] for r in keys.select(self.bucket()).distinct().collect()]
@@ -69,10 +80,13 @@ class KeyedTable:
     def replace(self, rows: DataFrame, version: int, buckets: list[int] | None = None, changes: int = 0) -> None:
         """Make ``rows`` the whole content of ``buckets`` (of the table, if None) from ``version`` on.
 
-        ``changes`` is kept with the version: how many rows of the feed led to it.
+        ``changes`` is kept with the version: how many rows of the feed led to it. Rows that come
+        from ``in_parts`` are written where they are.
         """
         folder = f"data/{uuid.uuid4().hex}"
-        spread = rows.select(*self.schema.names).withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
+        spread = rows.select(*self.schema.names).withColumn("bucket", self.bucket())
+        if PART not in rows.columns:
+            spread = spread.hint("rebalance", "bucket")
         spread.write.partitionBy("bucket").parquet(f"{self.root}/{folder}")
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}/bucket=*")
         found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)

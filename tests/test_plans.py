@@ -6,6 +6,8 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
 from dwell import jobs
 
 
@@ -39,6 +41,19 @@ def test_change_merge_shuffles_once(spark, root):
     assert merged.count("Exchange hashpartitioning") == 1
 
 
+def test_stored_items_are_merged_and_written_in_one_shuffle(spark, root, tmp_path):
+    from dwell.streaming.items import ItemTable
+    from dwell.streaming.keyed_table import PART
+
+    table = ItemTable(spark, str(tmp_path), jobs.items(spark, root))
+    table.apply(jobs.changes(spark, root).limit(0), 0)
+    merged = table.merged(table.table.read(), jobs.changes(spark, root))
+    assert _plan(merged, mode="simple").count("Exchange ") == 1
+    # A task holds whole parts, and a part lies in one bucket: no other shuffle is needed to write them.
+    places = merged.select(PART, F.spark_partition_id(), table.table.bucket()).distinct().collect()
+    assert len(places) == len({r[0] for r in places}) == len({r[1] for r in places})
+
+
 def test_encoding_leaves_rows_where_they_are(spark, root):
     from dwell.operators.encoding import attach_means, mean_lookups
 
