@@ -8,6 +8,7 @@ its own items only; neither the snapshot nor earlier changes are read again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dwell.operators import changes as ch
 from dwell.sources.tables import DELIVERY_ITEM_CHANGES, DELIVERY_ITEMS
@@ -26,7 +27,7 @@ class ItemTable:
         """Merge a batch of changes; doing so again changes nothing."""
         touched = self.table.buckets_of(batch) if self.table.exists(version) else None
         stored = self._start if touched is None else self.table.read(version, touched)
-        self.table.replace(self.merged(stored, batch), version, touched, changes=batch.count())
+        self.table.replace(self.merged(stored, batch), version, touched, changes=batch)
 
     def merged(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         """The last entry of every item; rows are shuffled once for merging and writing."""
@@ -38,6 +39,11 @@ class ItemTable:
         known = self.table.exists(before)
         return ch.surviving_items(self.table.read(before) if known else ch.latest_entries(self._start))
 
+    def versions_after(self, version: int | None) -> list[int]:
+        """Numbers of the batches taken in after a version (None: all), in order."""
+        later = self.table.commits().where(F.col("version") > (-1 if version is None else version))
+        return [r["version"] for r in later.select("version").orderBy("version").collect()]
+
 
 def run_batches(change_stream: DataFrame, apply, checkpoint: str) -> None:
     """Give every batch of what has arrived to ``apply``, and stop; a later call goes on from there."""

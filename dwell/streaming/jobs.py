@@ -135,8 +135,9 @@ def run_change_feed(spark: SparkSession, change_stream: DataFrame, snapshot: Dat
     """
     seen = F.coalesce(F.sum("changes"), F.lit(0))
     before = ItemTable(spark, f"{work}/items/items", snapshot).table.commits().agg(seen).first()[0]
+    # The gap job works on the item job's table, so changes are merged once.
+    gaps = stream_service_gaps(spark, change_stream, snapshot, f"{work}/items", s)
     items = stream_items(spark, change_stream, snapshot, f"{work}/items")
-    gaps = stream_service_gaps(spark, change_stream, snapshot, f"{work}/gaps", s)
     stream_completions(change_stream, f"{work}/completions")
     counts = completions_per_area_15min(spark, f"{work}/completions")
     rows = F.count(F.lit(1))

@@ -16,6 +16,8 @@ from dwell.settings import DEFAULT
 from dwell.sources import read_table
 from dwell.sources.tables import ITEM_COLUMNS, SCHEMAS
 from dwell.streaming import gaps
+from dwell.streaming.items import ItemTable
+from dwell.streaming.jobs import run_change_feed
 
 NEXT = DEFAULT.with_as_of(dt.datetime(2026, 11, 3, 3, 0, 0))
 
@@ -63,3 +65,43 @@ def test_gap_stream_over_batches_and_restart(spark, root):
     current = ch.current_item_state(snapshot, log).select(*ITEM_COLUMNS)
     assert rows_of(final) == rows_of(extract.service_time_extract(current, NEXT))
     assert spark.read.json(f"{work}/gaps/commits").where("version >= 0").count() == 3
+
+
+def _delivered(item, minute, change=None):
+    """A made-up delivery on one of two routes; with a change number, a row of the change log."""
+    done = dt.datetime(2026, 11, 1, 8) + dt.timedelta(minutes=minute)
+    row = {
+        "item_id": item, "driver_id": item % 2, "route_id": item % 2, "sector_code": "A1", "route_type": "REGULAR",
+        "status": "DELIVERY_COMPLETE", "box_assigned_at": dt.datetime(2026, 11, 1), "delivery_completed_at": done, "delivery_failed_at": None,
+    }
+    return row if change is None else row | {"change_id": change, "op": "UPDATE", "changed_at": done, "ingested_at": done}
+
+
+def test_item_and_gap_jobs_share_one_item_table(spark, tmp_path):
+    snapshot = spark.createDataFrame([_delivered(i, 5 * i) for i in range(40)], SCHEMAS["delivery_items"])
+    feed, work, log = str(tmp_path / "feed"), str(tmp_path / "work"), []
+    for start in range(2):
+        arrived = [_delivered(i, 5 * i + 2, change=10 * start + i) for i in (10 * start + 4, 10 * start + 6)]
+        log += arrived
+        spark.createDataFrame(arrived, SCHEMAS["delivery_item_changes"]).write.mode("append").parquet(feed)
+        stream = spark.readStream.schema(SCHEMAS["delivery_item_changes"]).parquet(feed)
+        status = run_change_feed(spark, stream, snapshot, work, NEXT).first()
+        assert (status.changes_read, status["items"]) == (2, 40) and status.gaps > 0
+    assert [str(p.relative_to(work)) for p in (tmp_path / "work").glob("*/items/commits")] == ["items/items/commits"]
+    current = ch.current_item_state(snapshot, spark.createDataFrame(log, SCHEMAS["delivery_item_changes"])).select(*ITEM_COLUMNS)
+    final = gaps.stream_service_gaps(spark, stream, snapshot, f"{work}/items", NEXT)
+    assert rows_of(final) == rows_of(extract.service_time_extract(current, NEXT))
+
+
+def test_gap_job_catches_up_with_items_taken_in_before(spark, tmp_path):
+    snapshot = spark.createDataFrame([_delivered(i, 5 * i) for i in range(40)], SCHEMAS["delivery_items"])
+    batches = [[_delivered(i, 5 * i + 2, change=i)] for i in (3, 8, 13)]
+    frames = [spark.createDataFrame(rows, SCHEMAS["delivery_item_changes"]) for rows in batches]
+    items = ItemTable(spark, str(tmp_path / "items"), snapshot)
+    for version, batch in enumerate(frames):
+        items.apply(batch, version)
+    (tmp_path / "feed").mkdir()  # nothing new has arrived
+    stream = spark.readStream.schema(SCHEMAS["delivery_item_changes"]).parquet(str(tmp_path / "feed"))
+    final = gaps.stream_service_gaps(spark, stream, snapshot, str(tmp_path), NEXT)
+    assert rows_of(final) == rows_of(extract.service_time_extract(items.items().select(*ITEM_COLUMNS), NEXT))
+    assert spark.read.json(str(tmp_path / "gaps/commits")).count() == 3
