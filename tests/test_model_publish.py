@@ -40,6 +40,22 @@ def test_small_train_sets_use_the_same_learner(spark, n):
     assert (fitted.best_round, fitted.stop_round) == ((30, 30) if n >= 60 else (1, 6))
 
 
+def test_a_fit_reads_the_encoded_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(area):
+        seen.add(1)
+        return area
+
+    # Invented rows, as above.
+    rows = [("train" if i < 100 else "valid", "AB"[i % 2], 1, 17, 4 + 4 * (i % 2), 6.0) for i in range(120)]
+    encoded = spark.createDataFrame(rows, "split string, area string, weekday int, hour int, service_minutes long, encoded_mean double")
+    fitted = boosting.fit(encoded.withColumn("area", counted("area")), dataclasses.replace(DEFAULT, patience=1, max_rounds=1))
+    assert seen.value == 120
+    assert {(r.value, r.train_rows) for r in fitted.vocabulary.where("feature = 'area'").collect()} == {("A", 50), ("B", 50)}
+
+
 def test_model_is_no_worse_than_the_mean_on_the_smallest_tables(spark):
     scores = jobs.model_vs_baseline(spark, data_dir("sf0.001")).where("split = 'test'").first()
     assert scores.model_rmse <= 1.05 * scores.mean_rmse
