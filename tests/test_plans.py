@@ -72,3 +72,8 @@ def test_reports_read_items_as_often_as_extraction(spark, root):
     # What a report reads is stored when it is called, so its own plan reads no items.
     for report in (jobs.cleaning_funnel, jobs.quartile_labels, jobs.dataset_summary):
         assert "delivery_items" not in _plan(report(spark, root))
+
+
+def test_steps_after_cleaning_read_only_the_columns_they_use(spark, root):
+    positions = jobs.split_and_encode(spark, root).select("position")
+    assert "ReadSchema: struct<area:string,time_block:string,position:bigint>" in _plan(positions)
